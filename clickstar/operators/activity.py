@@ -150,3 +150,79 @@ def user_activity_summary(fact: DataFrame) -> DataFrame:
         F.sum("purchases").cast("bigint").alias("purchases"),
         F.coalesce(F.sum("net_value"), F.lit(0)).cast("decimal(20,2)").alias("net_value"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named ``fact_event``; tests compare
+# each operator with the statement named after it.
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT date, COUNT(DISTINCT user_id) AS dau
+FROM fact_event GROUP BY date ORDER BY date
+"""
+
+PREVIEW_DAILY_ACTIVE_USERS_SQL = """
+SELECT date, COUNT(DISTINCT user_id) AS dau
+FROM fact_event GROUP BY date ORDER BY date LIMIT 10
+"""
+
+DAU_BY_COUNTRY_SQL = """
+SELECT date, country, COUNT(DISTINCT user_id) AS dau
+FROM fact_event GROUP BY date, country
+"""
+
+WEEKLY_ACTIVE_USERS_SQL = """
+WITH days AS (SELECT DISTINCT date FROM fact_event),
+     active AS (SELECT DISTINCT user_id, date FROM fact_event WHERE user_id IS NOT NULL)
+SELECT d.date, CAST(COUNT(DISTINCT a.user_id) AS BIGINT) AS wau
+FROM days d LEFT JOIN active a ON a.date BETWEEN d.date - 6 AND d.date
+GROUP BY d.date ORDER BY d.date
+"""
+
+MONTHLY_ACTIVE_USERS_SQL = """
+WITH days AS (SELECT DISTINCT date FROM fact_event),
+     active AS (SELECT DISTINCT user_id, date FROM fact_event WHERE user_id IS NOT NULL)
+SELECT d.date, CAST(COUNT(DISTINCT a.user_id) AS BIGINT) AS mau
+FROM days d LEFT JOIN active a ON a.date BETWEEN d.date - 29 AND d.date
+GROUP BY d.date ORDER BY d.date
+"""
+
+DAU_MAU_RATIO_SQL = """
+WITH days AS (SELECT date, COUNT(DISTINCT user_id) AS dau FROM fact_event GROUP BY date),
+     active AS (SELECT DISTINCT user_id, date FROM fact_event WHERE user_id IS NOT NULL),
+     monthly AS (
+       SELECT d.date, d.dau, COUNT(DISTINCT a.user_id) AS mau
+       FROM days d LEFT JOIN active a ON a.date BETWEEN d.date - 29 AND d.date
+       GROUP BY d.date, d.dau)
+SELECT date, CAST(dau AS BIGINT) AS dau, CAST(mau AS BIGINT) AS mau,
+       CAST(dau AS DOUBLE) / NULLIF(mau, 0) AS stickiness
+FROM monthly ORDER BY date
+"""
+
+NEW_VS_RETURNING_USERS_SQL = """
+WITH firsts AS (SELECT user_id, MIN(date) AS first_date FROM fact_event
+                WHERE user_id IS NOT NULL GROUP BY user_id),
+     days AS (SELECT DISTINCT user_id, date FROM fact_event)
+SELECT d.date,
+       COUNT(d.user_id) AS active_users,
+       CAST(COUNT(*) FILTER (WHERE d.date = f.first_date) AS BIGINT) AS new_users,
+       COUNT(d.user_id) - CAST(COUNT(*) FILTER (WHERE d.date = f.first_date) AS BIGINT) AS returning_users
+FROM days d LEFT JOIN firsts f ON d.user_id = f.user_id
+GROUP BY d.date ORDER BY d.date
+"""
+
+TOP_USERS_PER_DAY_SQL = """
+SELECT date, user_id, events, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT date, user_id, COUNT(*) AS events,
+         ROW_NUMBER() OVER (PARTITION BY date ORDER BY COUNT(*) DESC, user_id ASC) AS rank
+  FROM fact_event WHERE user_id IS NOT NULL GROUP BY date, user_id)
+WHERE rank <= 10 ORDER BY date, rank
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = """
+SELECT user_id, MIN(event_ts) AS first_ts, MAX(event_ts) AS last_ts,
+       COUNT(*) AS events, COUNT(DISTINCT date) AS active_days,
+       COUNT(DISTINCT session_id) AS sessions,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(COALESCE(SUM(value), 0) AS DECIMAL(20,2)) AS net_value
+FROM fact_event WHERE user_id IS NOT NULL GROUP BY user_id
+"""

@@ -137,3 +137,112 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return raw.select(*raw.columns, rejection_reason(raw).alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named ``event_log``: the same
+# cleaning rules restated independently, as the first part of each statement.
+
+CLEANING_STEPS_SQL = r"""
+WITH trimmed AS (
+  SELECT *,
+         regexp_replace(user_id, '^\s+|\s+$', '', 'g') AS u_txt,
+         regexp_replace(value, '^\s+|\s+$', '', 'g') AS v_txt,
+         regexp_full_match(timestamp,
+           '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?') AS ts_ok,
+         regexp_extract(timestamp, '\.(\d{1,6})', 1) AS frac,
+         regexp_extract(timestamp, '([+-])(\d{2}):(\d{2})$', 0) AS zone
+  FROM event_log),
+parsed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(u_txt, '[+-]?\d+(\.0+)?')
+              THEN TRY_CAST(regexp_extract(u_txt, '^([+-]?\d+)', 1) AS BIGINT) END AS uid,
+         CASE WHEN regexp_full_match(v_txt, '[+-]?\d+(\.\d+)?')
+              THEN TRY_CAST(v_txt AS DECIMAL(38,2)) END AS amt,
+         CASE WHEN ts_ok
+               AND (length(timestamp) < 19 OR TRY_CAST(substr(timestamp, 18, 2) AS INTEGER) <= 59)
+               AND (zone = '' OR (CAST(substr(zone, 2, 2) AS INTEGER) <= 18
+                                  AND CAST(substr(zone, 5, 2) AS INTEGER) <= 59))
+              THEN try_strptime(substr(timestamp, 1, 10) || ' ' ||
+                                CASE WHEN length(timestamp) >= 19 THEN substr(timestamp, 12, 8)
+                                     ELSE '00:00:00' END, '%Y-%m-%d %H:%M:%S')
+                   + to_seconds(CASE WHEN frac <> '' AND substr(frac, 1, 1) >= '5' THEN 1 ELSE 0 END)
+                   - to_minutes(CASE WHEN zone = '' THEN 0
+                                     ELSE (CASE WHEN substr(zone, 1, 1) = '-' THEN -1 ELSE 1 END)
+                                          * (CAST(substr(zone, 2, 2) AS INTEGER) * 60
+                                             + CAST(substr(zone, 5, 2) AS INTEGER)) END)
+         END AS ts,
+         coalesce(length(session_id) > 255 OR length(event_type) > 100 OR length(country) > 100, false)
+           AS too_long
+  FROM trimmed),
+judged AS (
+  SELECT *,
+         CASE WHEN user_id IS NULL THEN 'missing_user'
+              WHEN uid IS NULL THEN 'bad_user'
+              WHEN ts IS NULL THEN 'bad_timestamp'
+              WHEN too_long THEN 'too_long'
+              WHEN value IS NOT NULL AND (amt IS NULL OR abs(amt) >= 100000000) THEN 'bad_value'
+         END AS reason
+  FROM parsed)
+"""
+
+CLEAN_EVENTS_SQL = (
+    CLEANING_STEPS_SQL
+    + """
+SELECT event_id, uid AS user_id, session_id, event_type, CAST(ts AS TIMESTAMP) AS event_timestamp, country,
+       CAST(amt AS DECIMAL(10,2)) AS value
+FROM judged WHERE reason IS NULL
+"""
+)
+
+QUARANTINE_REJECTED_EVENTS_SQL = (
+    CLEANING_STEPS_SQL
+    + """
+SELECT event_id, user_id, session_id, event_type, timestamp, country, value, batch_id, source_file, reason
+FROM judged WHERE reason IS NOT NULL
+"""
+)
+
+CHECK_VALUE_DOMAINS_SQL = (
+    CLEANING_STEPS_SQL
+    + """
+SELECT event_id, batch_id, 'user_id' AS column_name, user_id AS bad_value, 'bad_user' AS problem
+FROM judged WHERE user_id IS NOT NULL AND uid IS NULL
+UNION ALL
+SELECT event_id, batch_id, 'session_id', session_id, 'too_long' FROM judged WHERE length(session_id) > 255
+UNION ALL
+SELECT event_id, batch_id, 'event_type', event_type, 'too_long' FROM judged WHERE length(event_type) > 100
+UNION ALL
+SELECT event_id, batch_id, 'country', country, 'too_long' FROM judged WHERE length(country) > 100
+UNION ALL
+SELECT event_id, batch_id, 'value', value, 'bad_value' FROM judged
+WHERE value IS NOT NULL AND (amt IS NULL OR abs(amt) >= 100000000)
+"""
+)
+
+LATE_ARRIVALS_REPORT_SQL = (
+    CLEANING_STEPS_SQL
+    + r"""
+, dated AS (
+  SELECT batch_id, CAST(ts AS DATE) AS event_date,
+         CAST(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})/[^/]*$', 1) AS DATE) AS delivery_date
+  FROM judged WHERE reason IS NULL)
+SELECT batch_id, MAX(delivery_date) AS delivery_date, COUNT(*) AS n_rows,
+       CAST(COUNT(*) FILTER (WHERE event_date < delivery_date) AS BIGINT) AS late_rows,
+       CAST(COUNT(*) FILTER (WHERE event_date > delivery_date) AS BIGINT) AS early_rows,
+       CAST(COALESCE(MAX(delivery_date - event_date) FILTER (WHERE event_date < delivery_date), 0) AS INTEGER)
+         AS max_days_late,
+       MIN(event_date) AS oldest_event_date
+FROM dated GROUP BY batch_id ORDER BY batch_id
+"""
+)
+
+# The cleaned rows as a CTE named ``cleaned``, for statements that build on them.
+CLEANED_ROWS_SQL = (
+    CLEANING_STEPS_SQL
+    + """
+, cleaned AS (
+  SELECT event_id, uid AS user_id, session_id, event_type, CAST(ts AS TIMESTAMP) AS event_timestamp, country,
+         CAST(amt AS DECIMAL(10,2)) AS value, batch_id
+  FROM judged WHERE reason IS NULL)
+"""
+)

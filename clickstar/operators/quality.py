@@ -174,3 +174,55 @@ def late_arrivals_report(cleaned: DataFrame) -> DataFrame:
         F.coalesce(F.col("_max_late"), F.lit(0)).cast("int").alias("max_days_late"),
         "oldest_event_date",
     ).orderBy("batch_id")
+
+
+# Reference SQL (DuckDB dialect) over views named after the star tables.
+
+CHECK_KEY_UNIQUENESS_SQL = """
+WITH checks AS (
+  SELECT 'fact_event' AS table_name, 'event_key' AS column_name, CAST(event_key AS VARCHAR) AS key_value,
+         COUNT(*) AS occurrences, event_key IS NULL AS is_null FROM fact_event GROUP BY event_key
+  UNION ALL
+  SELECT 'fact_event', 'event_id', CAST(event_id AS VARCHAR), COUNT(*), event_id IS NULL
+  FROM fact_event GROUP BY event_id
+  UNION ALL
+  SELECT 'dim_user', 'user_id', CAST(user_id AS VARCHAR), COUNT(*), user_id IS NULL
+  FROM dim_user GROUP BY user_id
+  UNION ALL
+  SELECT 'dim_event_type', 'event_type_id', CAST(event_type_id AS VARCHAR), COUNT(*), event_type_id IS NULL
+  FROM dim_event_type GROUP BY event_type_id
+  UNION ALL
+  SELECT 'dim_event_type', 'event_type', event_type, COUNT(*), event_type IS NULL
+  FROM dim_event_type GROUP BY event_type)
+SELECT table_name, column_name, key_value, CAST(occurrences AS BIGINT) AS occurrences
+FROM checks WHERE is_null OR occurrences > 1
+"""
+
+FIND_ORPHAN_FACTS_SQL = """
+SELECT event_key, 'user' AS missing, user_id, event_type_id FROM fact_event f
+WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_user u WHERE u.user_id = f.user_id)
+UNION ALL
+SELECT event_key, 'event_type', user_id, event_type_id FROM fact_event f
+WHERE event_type_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_event_type t WHERE t.event_type_id = f.event_type_id)
+"""
+
+DUPLICATE_EVENTS_REPORT_SQL = """
+SELECT event_id, COUNT(*) AS copies,
+       COUNT(DISTINCT (user_id, event_type, session_id, event_ts, country, value)) AS versions,
+       MIN(event_key) AS first_key, MAX(event_key) AS last_key
+FROM fact_event WHERE event_id IS NOT NULL GROUP BY event_id HAVING COUNT(*) > 1
+"""
+
+DEDUPE_FACT_EVENTS_SQL = """
+SELECT * FROM fact_event
+WHERE event_id IS NULL
+   OR event_key = (SELECT MIN(event_key) FROM fact_event g WHERE g.event_id = fact_event.event_id)
+"""
+
+CROSS_USER_SESSIONS_SQL = """
+SELECT session_id, COUNT(DISTINCT user_id) AS users, COUNT(*) AS events,
+       MIN(event_ts) AS first_ts, MAX(event_ts) AS last_ts
+FROM fact_event WHERE session_id IS NOT NULL GROUP BY session_id
+HAVING COUNT(DISTINCT user_id) > 1
+"""

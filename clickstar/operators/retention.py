@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.rates import percent
 
-_DAY = F.unix_date(F.col("date"))
+def _day():
+    return F.unix_date(F.col("date"))
 
 
 def _by_user_days():
-    return Window.partitionBy("user_id").orderBy(_DAY)
+    return Window.partitionBy("user_id").orderBy(_day())
 
 
 def _active_on(offset_from: int, offset_to: int):
@@ -104,8 +105,8 @@ def retention_curve(fact: DataFrame, max_days: int = 30) -> DataFrame:
     active = fact.where(F.col("user_id").isNotNull()).select("user_id", "date").distinct()
     ahead = active.select(
         "date",
-        _DAY.alias("_day"),
-        F.collect_list(_DAY).over(_by_user_days().rangeBetween(1, max_days)).alias("_ahead"),
+        _day().alias("_day"),
+        F.collect_list(_day()).over(_by_user_days().rangeBetween(1, max_days)).alias("_ahead"),
     )
     offsets = ahead.select(
         "date", F.explode(F.transform("_ahead", lambda d: d - F.col("_day"))).alias("day_n")
@@ -154,3 +155,79 @@ def retention_by_country(fact: DataFrame, dim_user: DataFrame, days: int = 7) ->
         "retained_after_7d",
         percent(F.col("retained_after_7d"), F.col("cohort_size")).alias("retention_pct"),
     ).orderBy("day0", "country")
+
+
+# Reference SQL (DuckDB dialect) over views named ``fact_event`` and ``dim_user``.
+# Percentages use integer arithmetic to round half up exactly.
+
+DAY7_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, date FROM fact_event),
+     agg AS (
+       SELECT c.date AS day0,
+              COUNT(DISTINCT CASE WHEN d.user_id IS NOT NULL THEN c.user_id END) AS retained_after_7d,
+              COUNT(DISTINCT c.user_id) AS cohort_size
+       FROM days c LEFT JOIN days d ON c.user_id = d.user_id AND d.date = c.date + 7
+       GROUP BY c.date)
+SELECT day0, CAST(retained_after_7d AS BIGINT) AS retained_after_7d, CAST(cohort_size AS BIGINT) AS cohort_size,
+       CAST((20000 * retained_after_7d + cohort_size) // NULLIF(2 * cohort_size, 0) AS DOUBLE) / 100 AS retention_pct
+FROM agg ORDER BY day0
+"""
+
+ROLLING_RETENTION_7D_SQL = """
+WITH days AS (SELECT DISTINCT user_id, date FROM fact_event WHERE user_id IS NOT NULL),
+     flagged AS (
+       SELECT c.date AS day0, c.user_id,
+              EXISTS (SELECT 1 FROM days d WHERE d.user_id = c.user_id
+                      AND d.date BETWEEN c.date + 1 AND c.date + 7) AS back
+       FROM days c),
+     agg AS (SELECT day0, COUNT(*) AS cohort_size, COUNT(*) FILTER (WHERE back) AS returned
+             FROM flagged GROUP BY day0)
+SELECT day0, CAST(cohort_size AS BIGINT) AS cohort_size, CAST(returned AS BIGINT) AS returned,
+       CAST((20000 * returned + cohort_size) // NULLIF(2 * cohort_size, 0) AS DOUBLE) / 100 AS retention_pct
+FROM agg ORDER BY day0
+"""
+
+NEW_USER_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, date FROM fact_event WHERE user_id IS NOT NULL),
+     firsts AS (SELECT user_id, MIN(date) AS day0 FROM days GROUP BY user_id),
+     agg AS (
+       SELECT f.day0, COUNT(*) AS new_users, COUNT(d.user_id) AS retained_after_7d
+       FROM firsts f LEFT JOIN days d ON d.user_id = f.user_id AND d.date = f.day0 + 7
+       GROUP BY f.day0)
+SELECT day0, CAST(new_users AS BIGINT) AS new_users, CAST(retained_after_7d AS BIGINT) AS retained_after_7d,
+       CAST((20000 * retained_after_7d + new_users) // NULLIF(2 * new_users, 0) AS DOUBLE) / 100 AS retention_pct
+FROM agg ORDER BY day0
+"""
+
+RETENTION_CURVE_SQL = """
+WITH days AS (SELECT DISTINCT user_id, date FROM fact_event),
+     cohorts AS (SELECT date AS day0, COUNT(user_id) AS cohort_size FROM days GROUP BY date),
+     grid AS (SELECT day0, cohort_size, CAST(n AS INTEGER) AS day_n
+              FROM cohorts, range(1, 31) AS r(n)),
+     hits AS (
+       SELECT c.date AS day0, CAST(d.date - c.date AS INTEGER) AS day_n, COUNT(*) AS retained
+       FROM days c JOIN days d ON c.user_id = d.user_id
+        AND d.date BETWEEN c.date + 1 AND c.date + 30
+       GROUP BY 1, 2)
+SELECT g.day0, g.day_n, CAST(g.cohort_size AS BIGINT) AS cohort_size,
+       CAST(COALESCE(h.retained, 0) AS BIGINT) AS retained,
+       CAST((20000 * COALESCE(h.retained, 0) + g.cohort_size) // NULLIF(2 * g.cohort_size, 0) AS DOUBLE) / 100
+         AS retention_pct
+FROM grid g LEFT JOIN hits h ON g.day0 = h.day0 AND g.day_n = h.day_n
+ORDER BY g.day0, g.day_n
+"""
+
+RETENTION_BY_COUNTRY_SQL = """
+WITH days AS (SELECT DISTINCT f.user_id, f.date, u.country
+              FROM fact_event f LEFT JOIN dim_user u ON f.user_id = u.user_id
+              WHERE f.user_id IS NOT NULL),
+     agg AS (
+       SELECT c.date AS day0, c.country, COUNT(*) AS cohort_size, COUNT(d.user_id) AS retained_after_7d
+       FROM days c LEFT JOIN (SELECT DISTINCT user_id, date FROM days) d
+         ON c.user_id = d.user_id AND d.date = c.date + 7
+       GROUP BY c.date, c.country)
+SELECT day0, country, CAST(cohort_size AS BIGINT) AS cohort_size,
+       CAST(retained_after_7d AS BIGINT) AS retained_after_7d,
+       CAST((20000 * retained_after_7d + cohort_size) // NULLIF(2 * cohort_size, 0) AS DOUBLE) / 100 AS retention_pct
+FROM agg ORDER BY day0, country
+"""

@@ -105,3 +105,52 @@ def time_to_first_purchase(fact: DataFrame) -> DataFrame:
             "seconds_to_purchase"
         ),
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named ``fact_event``.
+
+DAILY_REVENUE_SQL = """
+SELECT date,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(COALESCE(SUM(value) FILTER (WHERE event_type = 'purchase'), 0) AS DECIMAL(20,2)) AS gross_revenue,
+       CAST(COALESCE(SUM(value) FILTER (WHERE event_type = 'refund'), 0) AS DECIMAL(20,2)) AS refunds,
+       CAST(COALESCE(SUM(value), 0) AS DECIMAL(20,2)) AS net_revenue
+FROM fact_event GROUP BY date ORDER BY date
+"""
+
+REVENUE_BY_COUNTRY_SQL = """
+SELECT country,
+       CAST(COUNT(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases,
+       CAST(COUNT(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS buyers,
+       CAST(COALESCE(SUM(value), 0) AS DECIMAL(20,2)) AS net_revenue
+FROM fact_event GROUP BY country
+"""
+
+AVERAGE_REVENUE_PER_USER_SQL = """
+WITH daily AS (
+  SELECT date, COUNT(DISTINCT user_id) AS dau,
+         CAST(COALESCE(SUM(value), 0) AS DECIMAL(20,2)) AS net_revenue
+  FROM fact_event GROUP BY date)
+SELECT date, CAST(dau AS BIGINT) AS dau, net_revenue,
+       CAST(sign(CAST(net_revenue * 100 AS BIGINT))
+            * ((2 * abs(CAST(net_revenue * 100 AS BIGINT)) + dau) // NULLIF(2 * dau, 0)) AS DOUBLE) / 100 AS arpu
+FROM daily ORDER BY date
+"""
+
+PURCHASE_VALUE_PERCENTILES_SQL = """
+SELECT date, COUNT(*) AS purchases,
+       quantile_cont(CAST(value AS DOUBLE), 0.5) AS p50,
+       quantile_cont(CAST(value AS DOUBLE), 0.9) AS p90,
+       quantile_cont(CAST(value AS DOUBLE), 0.99) AS p99
+FROM fact_event WHERE event_type = 'purchase' AND value IS NOT NULL
+GROUP BY date ORDER BY date
+"""
+
+TIME_TO_FIRST_PURCHASE_SQL = """
+SELECT user_id, MIN(event_ts) AS first_ts,
+       MIN(event_ts) FILTER (WHERE event_type = 'purchase') AS first_purchase_ts,
+       CAST(date_diff('second', MIN(event_ts), MIN(event_ts) FILTER (WHERE event_type = 'purchase')) AS BIGINT)
+         AS seconds_to_purchase
+FROM fact_event WHERE user_id IS NOT NULL GROUP BY user_id
+HAVING COUNT(*) FILTER (WHERE event_type = 'purchase') > 0
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstar.operators.activity import daily_active_users
+from clickstar.operators.cleaning import CLEANED_ROWS_SQL
 
 DAILY_USERS = T.StructType([T.StructField("dau", T.LongType()), T.StructField("date", T.DateType())])
 
@@ -43,3 +44,17 @@ def refresh_daily_active_users(fact: DataFrame, delivery: DataFrame, path: str)
 
 def read_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DAILY_USERS).parquet(path).select("date", "dau").orderBy("date")
+
+
+# Reference SQL (DuckDB dialect): daily active users over the loaded facts plus
+# the cleaned rows of the delivery in ``event_log``.
+INCREMENTAL_METRIC_REFRESH_SQL = (
+    CLEANED_ROWS_SQL
+    + """
+SELECT date, COUNT(DISTINCT user_id) AS dau FROM (
+  SELECT user_id, date FROM fact_event
+  UNION ALL
+  SELECT user_id, CAST(event_timestamp AS DATE) FROM cleaned)
+GROUP BY date ORDER BY date
+"""
+)

@@ -43,3 +43,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+# Reference SQL (DuckDB dialect): what a CSV round trip of ``event_log`` returns,
+# with empty text read back as null.
+EVENT_LOG_CSV_ROUND_TRIP_SQL = """
+SELECT event_id, NULLIF(user_id, '') AS user_id, NULLIF(session_id, '') AS session_id,
+       NULLIF(event_type, '') AS event_type, NULLIF(timestamp, '') AS timestamp,
+       NULLIF(country, '') AS country, NULLIF(value, '') AS value, batch_id,
+       NULLIF(source_file, '') AS source_file
+FROM event_log
+"""
