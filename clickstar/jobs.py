@@ -23,6 +23,8 @@ from clickstar.schemas import EVENT_LOG
 from clickstar.session import new_work_folder
 from clickstar.sources import csv as csv_files
 from clickstar.sources.tables import read_table
+from clickstar.streaming import jobs as stream_jobs
+from clickstar.streaming import sources as stream_sources
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,3 +347,52 @@ def approx_purchase_value_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_daily_sessions(_fact(spark, data_dir))
+
+
+# Streaming -----------------------------------------------------------------
+
+
+def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_sources.read_event_stream(spark, data_dir, file_pattern="event_log.parquet")
+
+
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    work = new_work_folder(spark, job)
+    return f"{work}/checkpoint", f"{work}/output"
+
+
+def stream_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``event_log`` streamed into a copy of the star; the fact rows appended."""
+    work = new_work_folder(spark, "stream-load-star")
+    warehouse = StarWarehouse(spark, f"{work}/warehouse", seed=data_dir)
+    return stream_jobs.stream_load_star(_event_stream(spark, data_dir), warehouse, f"{work}/checkpoint")
+
+
+def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_folders(spark, "stream-dau")
+    return stream_jobs.stream_daily_active_users(_event_stream(spark, data_dir), checkpoint, output)
+
+
+def stream_top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_folders(spark, "stream-top-types")
+    return stream_jobs.stream_top_event_types(_event_stream(spark, data_dir), checkpoint, output)
+
+
+def stream_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_folders(spark, "stream-funnel")
+    return stream_jobs.stream_session_funnel(_event_stream(spark, data_dir), checkpoint, output)
+
+
+def stream_event_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_folders(spark, "stream-per-minute")
+    return stream_jobs.stream_event_counts_per_minute(_event_stream(spark, data_dir), checkpoint, output)
+
+
+def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_folders(spark, "stream-dedupe")
+    return stream_jobs.stream_dedupe_events(_event_stream(spark, data_dir), checkpoint, output)
+
+
+def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_folders(spark, "stream-hourly-revenue")
+    return stream_jobs.stream_hourly_revenue(_event_stream(spark, data_dir), checkpoint, output)

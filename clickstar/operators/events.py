@@ -19,6 +19,11 @@ def top_event_types(fact: DataFrame, n: int = 3) -> DataFrame:
     per-partition group limit, so the ranking shuffle stays small.
     """
     counts = fact.groupBy("date", "event_type").agg(F.count(F.lit(1)).alias("cnt"))
+    return rank_event_types(counts, n)
+
+
+def rank_event_types(counts: DataFrame, n: int = 3) -> DataFrame:
+    """Keep the ``n`` largest ``cnt`` per date from (date, event_type, cnt) rows, in report order."""
     order = Window.partitionBy("date").orderBy(F.desc("cnt"), F.asc_nulls_last("event_type"))
     ranked = counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= n)
     return ranked.orderBy("date", "_rank").select("date", "event_type", "cnt")
