@@ -2,6 +2,8 @@
 
 Every function returns null for text it cannot parse, never raises, and uses
 only built-in expressions, so parsing stays inside whole-stage code generation.
+Each field is checked with a single anchored regular expression; the parts are
+then cut out by position, which the checked shape makes safe.
 """
 
 from __future__ import annotations
@@ -18,10 +20,14 @@ NUMERAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
 # A numeral whose fraction, if any, is all zeros.
 WHOLE_NUMERAL_PATTERN = r"^[+-]?\d+(\.0+)?$"
 
+# White space removed from both ends of numbers: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
 
 def strip_whitespace(col: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space."""
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def parse_event_timestamp(col: Column) -> Column:
@@ -33,30 +39,30 @@ def parse_event_timestamp(col: Column) -> Column:
     session time zone.
     """
     text = col
-    valid = text.rlike(TIMESTAMP_PATTERN)
-    has_time = F.length(text) >= 19
+    n = F.length(text)
+    has_time = n >= 19
     year = F.substring(text, 1, 4).try_cast("int")
     month = F.substring(text, 6, 2).try_cast("int")
     day = F.substring(text, 9, 2).try_cast("int")
     hour = F.when(has_time, F.substring(text, 12, 2).try_cast("int")).otherwise(F.lit(0))
     minute = F.when(has_time, F.substring(text, 15, 2).try_cast("int")).otherwise(F.lit(0))
     second = F.when(has_time, F.substring(text, 18, 2).try_cast("int")).otherwise(F.lit(0))
-    fraction = F.regexp_extract(text, r"\.(\d{1,6})", 1)
-    rounds_up = (F.length(fraction) > 0) & (F.substring(fraction, 1, 1) >= F.lit("5"))
-    zone = F.regexp_extract(text, r"([+-])(\d{2}):(\d{2})$", 0)
+    # After the seconds come an optional '.' and digits, then an optional zone.
+    rounds_up = (F.substring(text, 20, 1) == ".") & (F.substring(text, 21, 1) >= F.lit("5"))
+    zone = F.substring(text, -6, 6)
+    has_offset = (n > 19) & F.substring(zone, 1, 1).isin("+", "-") & (F.substring(zone, 4, 1) == ":")
     zone_hours = F.substring(zone, 2, 2).try_cast("int")
     zone_minutes = F.substring(zone, 5, 2).try_cast("int")
-    zone_sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(F.length(zone) > 0, zone_sign * (zone_hours * 60 + zone_minutes)).otherwise(
-        F.lit(0)
-    )
-    in_range = (second <= 59) & (F.coalesce(zone_hours, F.lit(0)) <= 18) & (
-        F.coalesce(zone_minutes, F.lit(0)) <= 59
-    )
+    offset_minutes = F.when(
+        has_offset,
+        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (zone_hours * 60 + zone_minutes),
+    ).otherwise(F.lit(0))
+    in_range = (second <= 59) & (~has_offset | ((zone_hours <= 18) & (zone_minutes <= 59)))
     wall = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
     whole = F.timestamp_add("SECOND", F.when(rounds_up, F.lit(1)).otherwise(F.lit(0)), wall)
     utc = F.timestamp_add("MINUTE", -offset_minutes, whole)
-    return F.when(valid & in_range, utc)
+    return F.when(text.rlike(TIMESTAMP_PATTERN) & in_range, utc)
 
 
 def is_whole_number(col: Column) -> Column:
@@ -71,7 +77,7 @@ def parse_whole_number(col: Column) -> Column:
     beyond the 64-bit range give null.
     """
     text = strip_whitespace(col)
-    integer_part = F.regexp_extract(text, r"^([+-]?\d+)", 1)
+    integer_part = F.substring_index(text, ".", 1)
     return F.when(text.rlike(WHOLE_NUMERAL_PATTERN), integer_part.try_cast("bigint"))
 
 

@@ -23,40 +23,33 @@ from clickstar.schemas import (
 )
 
 
-def _user(raw: DataFrame) -> Column:
-    return parse_whole_number(raw["user_id"])
+def parse_raw(raw: DataFrame) -> DataFrame:
+    """``raw`` with its fields parsed once: ``_user``, ``_ts``, ``_amount``, ``_too_long``, ``_reason``.
 
-
-def _amount(raw: DataFrame) -> Column:
-    return parse_amount(raw["value"])
-
-
-def _value_fits(raw: DataFrame) -> Column:
-    amount = _amount(raw)
-    return amount.isNotNull() & (F.abs(amount) < F.lit(AMOUNT_LIMIT))
-
-
-def _too_long(raw: DataFrame) -> Column:
-    return (
-        (F.length(raw["session_id"]) > MAX_SESSION_ID_CHARS)
-        | (F.length(raw["event_type"]) > MAX_EVENT_TYPE_CHARS)
-        | (F.length(raw["country"]) > MAX_COUNTRY_CHARS)
-    )
-
-
-def rejection_reason(raw: DataFrame) -> Column:
-    """The first reason cleaning drops a raw row, or null when the row is kept.
-
-    Reasons in order: ``missing_user``, ``bad_user``, ``bad_timestamp``,
-    ``too_long``, ``bad_value``.
+    Every later expression reads these columns instead of re-parsing the text, so
+    each regular expression runs once per row.
     """
-    return (
-        F.when(raw["user_id"].isNull(), F.lit("missing_user"))
-        .when(_user(raw).isNull(), F.lit("bad_user"))
-        .when(parse_event_timestamp(raw["timestamp"]).isNull(), F.lit("bad_timestamp"))
-        .when(F.coalesce(_too_long(raw), F.lit(False)), F.lit("too_long"))
-        .when(raw["value"].isNotNull() & ~_value_fits(raw), F.lit("bad_value"))
+    parsed = raw.select(
+        "*",
+        parse_whole_number(raw["user_id"]).alias("_user"),
+        parse_event_timestamp(raw["timestamp"]).alias("_ts"),
+        parse_amount(raw["value"]).alias("_amount"),
+        F.coalesce(
+            (F.length(raw["session_id"]) > MAX_SESSION_ID_CHARS)
+            | (F.length(raw["event_type"]) > MAX_EVENT_TYPE_CHARS)
+            | (F.length(raw["country"]) > MAX_COUNTRY_CHARS),
+            F.lit(False),
+        ).alias("_too_long"),
     )
+    value_fits = F.col("_amount").isNotNull() & (F.abs(F.col("_amount")) < F.lit(AMOUNT_LIMIT))
+    reason = (
+        F.when(F.col("user_id").isNull(), F.lit("missing_user"))
+        .when(F.col("_user").isNull(), F.lit("bad_user"))
+        .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("_too_long"), F.lit("too_long"))
+        .when(F.col("value").isNotNull() & ~value_fits, F.lit("bad_value"))
+    )
+    return parsed.select("*", value_fits.alias("_value_fits"), reason.alias("_reason"))
 
 
 def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -65,33 +58,17 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Rows without a valid user or time, and rows with a value that would not fit
     the star, are dropped; every other row is kept once per occurrence. Text
     columns pass through unchanged. ``keep`` names extra raw columns to carry
-    along, such as ``batch_id``.
+    along, such as ``batch_id``. One narrow pass: no shuffle.
     """
-    typed = raw.select(
-        raw["event_id"].cast("bigint").alias("event_id"),
-        _user(raw).alias("user_id"),
-        raw["session_id"],
-        raw["event_type"],
-        parse_event_timestamp(raw["timestamp"]).alias("event_timestamp"),
-        raw["country"],
-        _amount(raw).alias("_amount"),
-        raw["value"].alias("_value_text"),
-        *[raw[c] for c in keep],
-        F.coalesce(_too_long(raw), F.lit(False)).alias("_too_long"),
-    )
-    fits = typed["_value_text"].isNull() | (
-        typed["_amount"].isNotNull() & (F.abs(typed["_amount"]) < F.lit(AMOUNT_LIMIT))
-    )
-    kept = typed.where(
-        typed["user_id"].isNotNull()
-        & typed["event_timestamp"].isNotNull()
-        & ~typed["_too_long"]
-        & fits
-    )
-    typed_columns = [c for c in STAGING_COLUMNS if c != "value"]
-    return kept.select(
-        *typed_columns,
-        kept["_amount"].cast("decimal(10,2)").alias("value"),
+    parsed = parse_raw(raw)
+    return parsed.where(F.col("_reason").isNull()).select(
+        F.col("event_id").cast("bigint").alias("event_id"),
+        F.col("_user").alias("user_id"),
+        "session_id",
+        "event_type",
+        F.col("_ts").alias("event_timestamp"),
+        "country",
+        F.col("_amount").cast("decimal(10,2)").alias("value"),
         *keep,
     )
 
@@ -104,25 +81,26 @@ def check_value_domains(raw: DataFrame) -> DataFrame:
     (text over the column's length). Nulls are never violations and timestamps
     are not checked here.
     """
+    parsed = parse_raw(raw)
 
     def violation(column: str, failed: Column, problem: str) -> Column:
         return F.when(
-            raw[column].isNotNull() & failed,
+            F.col(column).isNotNull() & failed,
             F.struct(
                 F.lit(column).alias("column_name"),
-                raw[column].alias("bad_value"),
+                F.col(column).alias("bad_value"),
                 F.lit(problem).alias("problem"),
             ),
         )
 
     checks = F.array(
-        violation("user_id", _user(raw).isNull(), "bad_user"),
-        violation("session_id", F.length(raw["session_id"]) > MAX_SESSION_ID_CHARS, "too_long"),
-        violation("event_type", F.length(raw["event_type"]) > MAX_EVENT_TYPE_CHARS, "too_long"),
-        violation("country", F.length(raw["country"]) > MAX_COUNTRY_CHARS, "too_long"),
-        violation("value", ~_value_fits(raw), "bad_value"),
+        violation("user_id", F.col("_user").isNull(), "bad_user"),
+        violation("session_id", F.length("session_id") > MAX_SESSION_ID_CHARS, "too_long"),
+        violation("event_type", F.length("event_type") > MAX_EVENT_TYPE_CHARS, "too_long"),
+        violation("country", F.length("country") > MAX_COUNTRY_CHARS, "too_long"),
+        violation("value", ~F.col("_value_fits"), "bad_value"),
     )
-    found = raw.select(
+    found = parsed.select(
         "event_id", "batch_id", F.filter(checks, lambda v: v.isNotNull()).alias("_found")
     ).where(F.size("_found") > 0)
     return found.select("event_id", "batch_id", F.inline("_found"))
@@ -131,11 +109,15 @@ def check_value_domains(raw: DataFrame) -> DataFrame:
 def quarantine(raw: DataFrame) -> DataFrame:
     """Every raw row cleaning drops, unchanged, with the first ``reason`` that applies.
 
-    Together with ``clean_events`` it partitions the input: the two row counts add
-    up to the raw row count.
+    Reasons in order: ``missing_user``, ``bad_user``, ``bad_timestamp``,
+    ``too_long``, ``bad_value``. Together with ``clean_events`` it partitions the
+    input: the two row counts add up to the raw row count.
     """
-    return raw.select(*raw.columns, rejection_reason(raw).alias("reason")).where(
-        F.col("reason").isNotNull()
+    columns = raw.columns
+    return (
+        parse_raw(raw)
+        .where(F.col("_reason").isNotNull())
+        .select(*columns, F.col("_reason").alias("reason"))
     )
 
 
