@@ -152,7 +152,7 @@ def user_activity_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a view named ``fact_event``; tests compare
+# Checking SQL (DuckDB dialect) over a view named ``fact_event``; tests compare
 # each operator with the statement named after it.
 
 DAILY_ACTIVE_USERS_SQL = """

@@ -121,7 +121,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a view named ``event_log``: the same
+# Checking SQL (DuckDB dialect) over a view named ``event_log``: the same
 # cleaning rules restated independently, as the first part of each statement.
 
 CLEANING_STEPS_SQL = r"""

@@ -151,7 +151,7 @@ def session_next_event_counts(fact: DataFrame, partitions: int | None = None) ->
     )
 
 
-# Reference SQL (DuckDB dialect) over a view named ``fact_event``.
+# Checking SQL (DuckDB dialect) over a view named ``fact_event``.
 
 TOP_EVENT_TYPES_SQL = """
 SELECT date, event_type, cnt FROM (

@@ -176,7 +176,7 @@ def late_arrivals_report(cleaned: DataFrame) -> DataFrame:
     ).orderBy("batch_id")
 
 
-# Reference SQL (DuckDB dialect) over views named after the star tables.
+# Checking SQL (DuckDB dialect) over views named after the star tables.
 
 CHECK_KEY_UNIQUENESS_SQL = """
 WITH checks AS (

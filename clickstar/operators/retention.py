@@ -157,7 +157,7 @@ def retention_by_country(fact: DataFrame, dim_user: DataFrame, days: int = 7) ->
     ).orderBy("day0", "country")
 
 
-# Reference SQL (DuckDB dialect) over views named ``fact_event`` and ``dim_user``.
+# Checking SQL (DuckDB dialect) over views named ``fact_event`` and ``dim_user``.
 # Percentages use integer arithmetic to round half up exactly.
 
 DAY7_RETENTION_SQL = """

@@ -107,7 +107,7 @@ def time_to_first_purchase(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a view named ``fact_event``.
+# Checking SQL (DuckDB dialect) over a view named ``fact_event``.
 
 DAILY_REVENUE_SQL = """
 SELECT date,

@@ -46,7 +46,7 @@ def read_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DAILY_USERS).parquet(path).select("date", "dau").orderBy("date")
 
 
-# Reference SQL (DuckDB dialect): daily active users over the loaded facts plus
+# Checking SQL (DuckDB dialect): daily active users over the loaded facts plus
 # the cleaned rows of the delivery in ``event_log``.
 INCREMENTAL_METRIC_REFRESH_SQL = (
     CLEANED_ROWS_SQL

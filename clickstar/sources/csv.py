@@ -45,7 +45,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect): what a CSV round trip of ``event_log`` returns,
+# Checking SQL (DuckDB dialect): what a CSV round trip of ``event_log`` returns,
 # with empty text read back as null.
 EVENT_LOG_CSV_ROUND_TRIP_SQL = """
 SELECT event_id, NULLIF(user_id, '') AS user_id, NULLIF(session_id, '') AS session_id,

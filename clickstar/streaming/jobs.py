@@ -183,7 +183,7 @@ def stream_dedupe_events(stream: DataFrame, checkpoint: str, output: str) -> Dat
     return spark.read.schema(STAGING_EVENTS).parquet(output)
 
 
-# Reference SQL (DuckDB dialect) over a view named ``event_log``: what each
+# Checking SQL (DuckDB dialect) over a view named ``event_log``: what each
 # stream holds once the whole table has streamed.
 
 STREAM_DAILY_ACTIVE_USERS_SQL = (
