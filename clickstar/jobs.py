@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstar.operators import activity, approx, cleaning, dimensions, events, funnels, graph
-from clickstar.operators import quality, retention, revenue
+from clickstar.operators import models, quality, retention, revenue
 from clickstar.operators.facts import fact_rows, max_event_key
 from clickstar.operators.keys import number_rows
 from clickstar.plans import layout, loads, refresh
@@ -396,3 +396,16 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, output = _stream_folders(spark, "stream-hourly-revenue")
     return stream_jobs.stream_hourly_revenue(_event_stream(spark, data_dir), checkpoint, output)
+
+
+# Models --------------------------------------------------------------------
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability per user from their first week, with labels where known."""
+    return models.churn_prediction(_fact(spark, data_dir), read_table(spark, data_dir, "dim_user"))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase probability per session from its first events, with labels where known."""
+    return models.purchase_propensity(_fact(spark, data_dir))
