@@ -60,7 +60,11 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     columns pass through unchanged. ``keep`` names extra raw columns to carry
     along, such as ``batch_id``. One narrow pass: no shuffle.
     """
-    parsed = parse_raw(raw)
+    return kept_rows(parse_raw(raw), keep)
+
+
+def kept_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed staging rows of a ``parse_raw`` result."""
     return parsed.where(F.col("_reason").isNull()).select(
         F.col("event_id").cast("bigint").alias("event_id"),
         F.col("_user").alias("user_id"),
@@ -73,6 +77,13 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def rejected_rows(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The raw ``columns`` of a ``parse_raw`` result's dropped rows, with their reason."""
+    return parsed.where(F.col("_reason").isNotNull()).select(
+        *columns, F.col("_reason").alias("reason")
+    )
+
+
 def check_value_domains(raw: DataFrame) -> DataFrame:
     """Raw values that would not fit their staging column, one row per (row, column).
 
@@ -113,12 +124,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
     ``too_long``, ``bad_value``. Together with ``clean_events`` it partitions the
     input: the two row counts add up to the raw row count.
     """
-    columns = raw.columns
-    return (
-        parse_raw(raw)
-        .where(F.col("_reason").isNotNull())
-        .select(*columns, F.col("_reason").alias("reason"))
-    )
+    return rejected_rows(parse_raw(raw), raw.columns)
 
 
 # Checking SQL (DuckDB dialect) over a view named ``event_log``: the same
