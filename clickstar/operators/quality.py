@@ -50,12 +50,19 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 
 def find_orphan_facts(fact: DataFrame, dim_user: DataFrame, dim_event_type: DataFrame) -> DataFrame:
     """Fact rows whose non-null user or event type id has no dimension row."""
-    users = dim_user.select("user_id").distinct()
-    types = small_side(dim_event_type.select("event_type_id").distinct())
     rows = fact.select("event_key", "user_id", "event_type_id")
-    missing_user = (
+    # Distinct fact users are checked first, so a user with a huge share of rows
+    # is one row in that join; only the (usually few) missing users are joined
+    # back to the facts, where adaptive execution broadcasts them when small.
+    unknown_users = (
         rows.where(F.col("user_id").isNotNull())
-        .join(users, "user_id", "left_anti")
+        .select("user_id")
+        .distinct()
+        .join(dim_user.select("user_id"), "user_id", "left_anti")
+    )
+    types = small_side(dim_event_type.select("event_type_id").distinct())
+    missing_user = (
+        rows.join(unknown_users, "user_id", "left_semi")
         .select("event_key", F.lit("user").alias("missing"), "user_id", "event_type_id")
     )
     missing_type = (
