@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickstar.session import shared_folder
+
 from clickstar.functions.time import floor_to_hour
 
 
@@ -111,6 +113,7 @@ def session_next_event_counts(fact: DataFrame, partitions: int | None = None) ->
     partition's first and last row.
     """
     spark = fact.sparkSession
+    shared_folder(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ["session_id", "event_ts", "event_key"]
     ordered = (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.session import shared_folder
+
 
 def _session_star_edges(fact: DataFrame) -> DataFrame:
     """Edges from each user of a session to the session's smallest user.
@@ -31,6 +33,7 @@ def user_session_components(fact: DataFrame, max_rounds: int = 10_000) -> DataFr
     then each user jumps to its label's label. The labels are checkpointed every
     round, so lineage stays short and a lost executor costs one round at most.
     """
+    shared_folder(fact.sparkSession)
     edges = _session_star_edges(fact).checkpoint()
     labels = (
         fact.where(F.col("user_id").isNotNull())
