@@ -64,17 +64,23 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def kept_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The typed staging rows of a ``parse_raw`` result."""
-    return parsed.where(F.col("_reason").isNull()).select(
+    """The typed staging rows of a ``parse_raw`` result.
+
+    Each kept row is emitted by one generator expression (an array of one typed
+    row, or null for a dropped row). A filter followed by a projection would
+    evaluate the parse twice, since Spark shares no subexpressions between them.
+    """
+    row = F.struct(
         F.col("event_id").cast("bigint").alias("event_id"),
         F.col("_user").alias("user_id"),
-        "session_id",
-        "event_type",
+        F.col("session_id"),
+        F.col("event_type"),
         F.col("_ts").alias("event_timestamp"),
-        "country",
+        F.col("country"),
         F.col("_amount").cast("decimal(10,2)").alias("value"),
-        *keep,
+        *[F.col(c) for c in keep],
     )
+    return parsed.select(F.inline(F.when(F.col("_reason").isNull(), F.array(row))))
 
 
 def rejected_rows(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
