@@ -145,14 +145,17 @@ def rebuild_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts with one row per client event id: the copy with the smallest key."""
     return quality.dedupe_fact_events(_fact(spark, data_dir))
 
 
 def check_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values of ``event_log`` that would not fit their star column."""
     return cleaning.check_value_domains(_raw(spark, data_dir))
 
 
 def check_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or repeated key values in the star tables."""
     return quality.check_key_uniqueness(
         _fact(spark, data_dir),
         read_table(spark, data_dir, "dim_user"),
@@ -161,6 +164,7 @@ def check_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose user or event type has no dimension row."""
     return quality.find_orphan_facts(
         _fact(spark, data_dir),
         read_table(spark, data_dir, "dim_user"),
@@ -169,15 +173,18 @@ def find_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client event ids loaded more than once, with copy and version counts."""
     return quality.duplicate_events_report(_fact(spark, data_dir))
 
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery: rows dated before or after the delivery date, and how late."""
     cleaned = cleaning.clean_events(_raw(spark, data_dir), keep=("batch_id", "source_file"))
     return quality.late_arrivals_report(cleaned)
 
 
 def cross_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session ids shared by more than one user."""
     return quality.cross_user_sessions(_fact(spark, data_dir))
 
 
@@ -211,118 +218,147 @@ def run_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per date."""
     return activity.daily_active_users(_fact(spark, data_dir))
 
 
 def preview_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten dates of daily active users."""
     return activity.preview_daily_active_users(_fact(spark, data_dir))
 
 
 def top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent event types of each date."""
     return events.top_event_types(_fact(spark, data_dir))
 
 
 def day7_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each date's users active again exactly seven days later."""
     return retention.day_n_retention(_fact(spark, data_dir), 7)
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions with a view, an add-to-cart and a purchase, and conversion rates."""
     return funnels.session_funnel(_fact(spark, data_dir))
 
 
 def dau_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per date and reported country."""
     return activity.dau_by_country(_fact(spark, data_dir))
 
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users in the trailing seven days of each date."""
     return activity.weekly_active_users(_fact(spark, data_dir))
 
 
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users in the trailing thirty days of each date."""
     return activity.monthly_active_users(_fact(spark, data_dir))
 
 
 def dau_mau_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily stickiness: daily over trailing-thirty-day active users."""
     return activity.dau_mau_ratio(_fact(spark, data_dir))
 
 
 def new_vs_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's active users split into first-time and returning."""
     return activity.new_vs_returning_users(_fact(spark, data_dir))
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct users per date and event type."""
     return events.daily_event_counts(_fact(spark, data_dir))
 
 
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per clock hour and event type."""
     return events.hourly_event_counts(_fact(spark, data_dir))
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One activity profile row per user."""
     return activity.user_activity_summary(_fact(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session: users, rows, span and purchases."""
     return funnels.session_summary(_fact(spark, data_dir))
 
 
 def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session funnel counting steps only in time order."""
     return funnels.ordered_session_funnel(_fact(spark, data_dir))
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-N retention for every date and N from 1 to 30."""
     return retention.retention_curve(_fact(spark, data_dir))
 
 
 def new_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-7 retention of each date's first-time users."""
     return retention.new_user_retention(_fact(spark, data_dir))
 
 
 def rolling_retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each date's users back on any of the next seven days."""
     return retention.rolling_retention(_fact(spark, data_dir), 7)
 
 
 def retention_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-7 retention by the users' stored country."""
     return retention.retention_by_country(_fact(spark, data_dir), read_table(spark, data_dir, "dim_user"))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily purchases, gross revenue, refunds and net revenue."""
     return revenue.daily_revenue(_fact(spark, data_dir))
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, buyers and net revenue per reported country."""
     return revenue.revenue_by_country(_fact(spark, data_dir))
 
 
 def average_revenue_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily net revenue per active user."""
     return revenue.average_revenue_per_user(_fact(spark, data_dir))
 
 
 def purchase_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile purchase amounts per date."""
     return revenue.purchase_value_percentiles(_fact(spark, data_dir))
 
 
 def funnel_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unordered session funnel for each date."""
     return funnels.funnel_by_day(_fact(spark, data_dir))
 
 
 def funnel_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unordered session funnel for each reported country."""
     return funnels.funnel_by_country(_fact(spark, data_dir))
 
 
 def top_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most active users of each date."""
     return activity.top_users_per_day(_fact(spark, data_dir))
 
 
 def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from each buyer's first event to their first purchase."""
     return revenue.time_to_first_purchase(_fact(spark, data_dir))
 
 
 def session_next_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each event type directly follows another within sessions."""
     return events.session_next_event_counts(_fact(spark, data_dir))
 
 
 def user_session_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of users linked through shared session ids."""
     return graph.user_session_components(_fact(spark, data_dir))
 
 
@@ -330,22 +366,27 @@ def user_session_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per date from HyperLogLog."""
     return approx.approx_daily_active_users(_fact(spark, data_dir))
 
 
 def approx_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated trailing-seven-day users from merged day sketches."""
     return approx.approx_weekly_active_users(_fact(spark, data_dir))
 
 
 def approx_day7_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-7 retention estimated from per-day user sketches."""
     return approx.approx_day7_retention(_fact(spark, data_dir))
 
 
 def approx_purchase_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase amount quantiles per date with bounded rank error."""
     return approx.approx_purchase_value_quantiles(_fact(spark, data_dir))
 
 
 def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct sessions per date."""
     return approx.approx_daily_sessions(_fact(spark, data_dir))
 
 
@@ -369,31 +410,37 @@ def stream_load_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active users kept current over the streamed ``event_log``."""
     checkpoint, output = _stream_folders(spark, "stream-dau")
     return stream_jobs.stream_daily_active_users(_event_stream(spark, data_dir), checkpoint, output)
 
 
 def stream_top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three event types per date over the streamed ``event_log``."""
     checkpoint, output = _stream_folders(spark, "stream-top-types")
     return stream_jobs.stream_top_event_types(_event_stream(spark, data_dir), checkpoint, output)
 
 
 def stream_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session funnel over the streamed ``event_log``."""
     checkpoint, output = _stream_folders(spark, "stream-funnel")
     return stream_jobs.stream_session_funnel(_event_stream(spark, data_dir), checkpoint, output)
 
 
 def stream_event_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per one-minute event-time window and type, streamed."""
     checkpoint, output = _stream_folders(spark, "stream-per-minute")
     return stream_jobs.stream_event_counts_per_minute(_event_stream(spark, data_dir), checkpoint, output)
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client event id passed on once from the streamed ``event_log``."""
     checkpoint, output = _stream_folders(spark, "stream-dedupe")
     return stream_jobs.stream_dedupe_events(_event_stream(spark, data_dir), checkpoint, output)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly purchases and net revenue over the streamed ``event_log``."""
     checkpoint, output = _stream_folders(spark, "stream-hourly-revenue")
     return stream_jobs.stream_hourly_revenue(_event_stream(spark, data_dir), checkpoint, output)
 
