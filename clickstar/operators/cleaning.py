@@ -19,7 +19,6 @@ from clickstar.schemas import (
     MAX_COUNTRY_CHARS,
     MAX_EVENT_TYPE_CHARS,
     MAX_SESSION_ID_CHARS,
-    STAGING_COLUMNS,
 )
 
 
