@@ -154,7 +154,7 @@ def late_arrivals_report(cleaned: DataFrame) -> DataFrame:
     """
     dated = cleaned.select(
         "batch_id",
-        F.to_date(F.regexp_extract("source_file", DELIVERY_DATE_PATTERN, 1), "yyyy-MM-dd").alias(
+        F.try_to_date(F.regexp_extract("source_file", DELIVERY_DATE_PATTERN, 1), "yyyy-MM-dd").alias(
             "delivery_date"
         ),
         F.to_date("event_timestamp").alias("event_date"),
