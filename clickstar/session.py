@@ -6,22 +6,29 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def build_session(master: str = "local[*]", app_name: str = "clickstar", **conf: str) -> SparkSession:
+
+def build_session(master: str | None = "local[*]", app_name: str = "clickstar", **conf: str) -> SparkSession:
     """Create a session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run time;
-    skew-join handling splits hot keys. Extra ``conf`` entries override the defaults.
+    skew-join handling splits hot keys. Streaming state lives in RocksDB, so state
+    larger than memory spills to local disk and is checkpointed incrementally.
+    Extra ``conf`` entries override the defaults.
     """
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
         "spark.ui.enabled": "false",
     }
     settings.update(conf)
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
