@@ -118,6 +118,11 @@ def quarantine_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery and reason, how many raw rows of ``event_log`` cleaning rejects."""
+    return cleaning.rejection_summary(_raw(spark, data_dir))
+
+
 def incremental_metric_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily active users after a delivery, with only touched dates restated."""
     path = f"{new_work_folder(spark, 'dau-refresh')}/daily_active_users"

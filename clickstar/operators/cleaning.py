@@ -132,6 +132,28 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return rejected_rows(parse_raw(raw), raw.columns)
 
 
+def rejection_summary(raw: DataFrame) -> DataFrame:
+    """Per delivery and reason, how many raw rows cleaning rejects, and their share of the delivery."""
+    parsed = parse_raw(raw)
+    per_batch = parsed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_rows"))
+    rejected = (
+        parsed.where(F.col("_reason").isNotNull())
+        .groupBy("batch_id", F.col("_reason").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+    )
+    return (
+        rejected.join(per_batch, "batch_id")
+        .select(
+            "batch_id",
+            "reason",
+            "rejected_rows",
+            F.col("_rows").alias("batch_rows"),
+            (F.col("rejected_rows") / F.col("_rows")).cast("double").alias("share"),
+        )
+        .orderBy("batch_id", "reason")
+    )
+
+
 # Checking SQL (DuckDB dialect) over a view named ``event_log``: the same
 # cleaning rules restated independently, as the first part of each statement.
 
@@ -239,3 +261,15 @@ CLEANED_ROWS_SQL = (
   FROM judged WHERE reason IS NULL)
 """
 )
+
+REJECTION_SUMMARY_SQL = (
+    CLEANING_STEPS_SQL
+    + """
+, per_batch AS (SELECT batch_id, COUNT(*) AS batch_rows FROM judged GROUP BY batch_id)
+SELECT j.batch_id, j.reason, COUNT(*) AS rejected_rows, p.batch_rows,
+       CAST(COUNT(*) AS DOUBLE) / p.batch_rows AS share
+FROM judged j JOIN per_batch p ON j.batch_id = p.batch_id
+WHERE j.reason IS NOT NULL
+GROUP BY j.batch_id, j.reason, p.batch_rows ORDER BY j.batch_id, j.reason
+"""
+)
