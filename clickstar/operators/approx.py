@@ -94,7 +94,10 @@ def approx_day7_retention(fact: DataFrame, days: int = 7) -> DataFrame:
         F.col("sketch").isNotNull() & F.col("later_sketch").isNotNull(),
         F.hll_sketch_estimate(F.hll_union("sketch", "later_sketch", True)),
     )
-    retained = F.greatest(F.lit(0), F.least(cohort, cohort + follow - both))
+    # least/greatest skip nulls, so a missing follow-up day must be handled first.
+    retained = F.when(
+        both.isNotNull(), F.greatest(F.lit(0), F.least(cohort, cohort + follow - both))
+    ).otherwise(F.lit(0))
     result = joined.select(
         F.col("date").alias("day0"),
         F.coalesce(retained, F.lit(0)).cast("double").alias("retained_estimate"),

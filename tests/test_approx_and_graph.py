@@ -103,3 +103,14 @@ def test_transitions_survive_sessions_split_over_many_partitions(spark, data_roo
             for r in events.session_next_event_counts(f, partitions=partitions).collect()
         }
         assert got == dict(expected)
+
+
+def test_sketch_retention_close_to_exact(spark, data_root):
+    from clickstar.operators import retention
+
+    f = fact(spark, data_root)
+    exact = {r.day0: r for r in retention.day_n_retention(f).collect()}
+    for r in approx.approx_day7_retention(f).collect():
+        e = exact[r.day0]
+        assert abs(r.cohort_estimate - e.cohort_size) <= 0.05 * e.cohort_size
+        assert abs(r.retained_estimate - e.retained_after_7d) <= 0.05 * e.cohort_size + 1
