@@ -22,7 +22,7 @@ from clickstar.plans.warehouse import StarWarehouse
 from clickstar.schemas import EVENT_LOG
 from clickstar.session import new_work_folder
 from clickstar.sources import csv as csv_files
-from clickstar.sources.tables import read_table
+from clickstar.sources.tables import read_table, spread
 from clickstar.streaming import jobs as stream_jobs
 from clickstar.streaming import sources as stream_sources
 
@@ -32,13 +32,19 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "event_log")
+    """Raw events, spread over the cores for parsing."""
+    return spread(read_table(spark, data_dir, "event_log"))
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_events(_raw(spark, data_dir))
 
 
+def _cleaned_in_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows straight from the file scan, whose partitions are reproducible."""
+    return cleaning.clean_events(read_table(spark, data_dir, "event_log"))
+
+
 def _warehouse(spark: SparkSession, data_dir: str, job: str) -> StarWarehouse:
     return StarWarehouse(spark, new_work_folder(spark, job), seed=data_dir)
 
@@ -98,13 +104,15 @@ def upsert_dim_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows of ``event_log`` with gapless new keys above the facts' greatest key."""
     start = max_event_key(_fact(spark, data_dir))
-    return number_rows(_cleaned(spark, data_dir), start, column="event_key")
+    return number_rows(_cleaned_in_file_order(spark, data_dir), start, column="event_key")
 
 
 def append_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows for the cleaned ``event_log`` against the given type dimension, written by date."""
     start = max_event_key(_fact(spark, data_dir))
-    rows = fact_rows(_cleaned(spark, data_dir), read_table(spark, data_dir, "dim_event_type"), start)
+    rows = fact_rows(
+        _cleaned_in_file_order(spark, data_dir), read_table(spark, data_dir, "dim_event_type"), start
+    )
     path = f"{new_work_folder(spark, 'append-facts')}/fact_event"
     rows.write.mode("overwrite").partitionBy("date").parquet(path)
     return layout.read_partitioned_fact(spark, path)

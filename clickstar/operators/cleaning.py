@@ -83,10 +83,12 @@ def kept_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def rejected_rows(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The raw ``columns`` of a ``parse_raw`` result's dropped rows, with their reason."""
-    return parsed.where(F.col("_reason").isNotNull()).select(
-        *columns, F.col("_reason").alias("reason")
-    )
+    """The raw ``columns`` of a ``parse_raw`` result's dropped rows, with their reason.
+
+    Emitted by one generator expression, like ``kept_rows``, so the parse runs once.
+    """
+    row = F.struct(*[F.col(c) for c in columns], F.col("_reason").alias("reason"))
+    return parsed.select(F.inline(F.when(F.col("_reason").isNotNull(), F.array(row))))
 
 
 def check_value_domains(raw: DataFrame) -> DataFrame:
