@@ -60,8 +60,9 @@ def parse_event_timestamp(col: Column) -> Column:
     ).otherwise(F.lit(0))
     in_range = (second <= 59) & (~has_offset | ((zone_hours <= 18) & (zone_minutes <= 59)))
     wall = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    whole = F.timestamp_add("SECOND", F.when(rounds_up, F.lit(1)).otherwise(F.lit(0)), wall)
-    utc = F.timestamp_add("MINUTE", -offset_minutes, whole)
+    # Rounding up and the shift to UTC, applied as one adjustment in seconds.
+    adjust = F.when(rounds_up, F.lit(1)).otherwise(F.lit(0)) - offset_minutes * 60
+    utc = F.timestamp_add("SECOND", adjust, wall)
     return F.when(text.rlike(TIMESTAMP_PATTERN) & in_range, utc)
 
 
