@@ -61,7 +61,8 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every delivery of ``event_log`` in batch order; the final user dimension."""
     warehouse = _warehouse(spark, data_dir, "load-all-batches")
-    return loads.load_batches(warehouse, _raw(spark, data_dir))
+    # Each batch is a small slice here; spreading slices would only add shuffles.
+    return loads.load_batches(warehouse, read_table(spark, data_dir, "event_log"))
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
