@@ -154,7 +154,7 @@ def retention_by_country(fact: DataFrame, dim_user: DataFrame, days: int = 7) ->
         "cohort_size",
         "retained_after_7d",
         percent(F.col("retained_after_7d"), F.col("cohort_size")).alias("retention_pct"),
-    ).orderBy("day0", "country")
+    ).orderBy("day0", F.asc_nulls_last("country"))
 
 
 # Checking SQL (DuckDB dialect) over views named ``fact_event`` and ``dim_user``.
@@ -229,5 +229,5 @@ WITH days AS (SELECT DISTINCT f.user_id, f.date, u.country
 SELECT day0, country, CAST(cohort_size AS BIGINT) AS cohort_size,
        CAST(retained_after_7d AS BIGINT) AS retained_after_7d,
        CAST((20000 * retained_after_7d + cohort_size) // NULLIF(2 * cohort_size, 0) AS DOUBLE) / 100 AS retention_pct
-FROM agg ORDER BY day0, country
+FROM agg ORDER BY day0, country ASC NULLS LAST
 """

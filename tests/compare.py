@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import re
 
 import duckdb
 
@@ -43,11 +44,20 @@ def canonical(rows) -> list[tuple]:
     return sorted(keyed, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
+def is_ordered(sql: str) -> bool:
+    """True when the statement ends with its own ORDER BY (not one inside a window or subquery)."""
+    return re.search(r"ORDER BY [^()]*(LIMIT \d+)?\s*$", sql.strip()) is not None
+
+
 def assert_same_rows(spark_df, folder: str, sql: str) -> None:
     columns, expected = duckdb_rows(folder, sql)
     assert spark_df.columns == columns, (spark_df.columns, columns)
-    got = canonical(spark_df.collect())
+    rows = spark_df.collect()
+    got = canonical(rows)
     want = canonical(expected)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert a == b, (a, b)
+    if is_ordered(sql):
+        in_order = [tuple(normal(v) for v in row) for row in rows]
+        assert in_order == [tuple(normal(v) for v in row) for row in expected]
