@@ -33,10 +33,13 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _run_aggregate(stream: DataFrame, checkpoint: str, output: str) -> ChangelogSink:
-    sink = ChangelogSink(output)
+def _run_aggregate(
+    stream: DataFrame, checkpoint: str, output: str, schema: T.StructType, keys: Sequence[str]
+) -> DataFrame:
+    """Run an update-mode aggregation into a changelog sink; its current table."""
+    sink = ChangelogSink(output, schema, keys)
     _run(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return sink
+    return sink.current(stream.sparkSession)
 
 
 def stream_load_star(stream: DataFrame, warehouse: StarWarehouse, checkpoint: str) -> DataFrame:
@@ -61,9 +64,8 @@ def stream_daily_active_users(stream: DataFrame, checkpoint: str, output: str) -
     counts = pairs.dropDuplicates(["date", "user_id"]).groupBy("date").agg(
         F.count(F.lit(1)).alias("dau")
     )
-    sink = _run_aggregate(counts, checkpoint, output)
     schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("dau", T.LongType())])
-    return sink.current(stream.sparkSession, schema, ["date"]).orderBy("date")
+    return _run_aggregate(counts, checkpoint, output, schema, ["date"]).orderBy("date")
 
 
 def stream_top_event_types(stream: DataFrame, checkpoint: str, output: str, n: int = 3) -> DataFrame:
@@ -73,7 +75,6 @@ def stream_top_event_types(stream: DataFrame, checkpoint: str, output: str, n: i
         .groupBy(F.to_date("event_timestamp").alias("date"), "event_type")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    sink = _run_aggregate(counts, checkpoint, output)
     schema = T.StructType(
         [
             T.StructField("date", T.DateType()),
@@ -81,7 +82,8 @@ def stream_top_event_types(stream: DataFrame, checkpoint: str, output: str, n: i
             T.StructField("cnt", T.LongType()),
         ]
     )
-    return rank_event_types(sink.current(stream.sparkSession, schema, ["date", "event_type"]), n)
+    current = _run_aggregate(counts, checkpoint, output, schema, ["date", "event_type"])
+    return rank_event_types(current, n)
 
 
 def stream_session_funnel(
@@ -107,11 +109,10 @@ def stream_session_funnel(
     counts = marked.dropDuplicates(["step", "session_id"]).groupBy("step").agg(
         F.count(F.lit(1)).alias("sessions")
     )
-    sink = _run_aggregate(counts, checkpoint, output)
     schema = T.StructType(
         [T.StructField("step", T.IntegerType()), T.StructField("sessions", T.LongType())]
     )
-    current = sink.current(stream.sparkSession, schema, ["step"])
+    current = _run_aggregate(counts, checkpoint, output, schema, ["step"])
 
     def reached(k: int):
         return F.coalesce(F.sum(F.when(F.col("step") == k, F.col("sessions"))), F.lit(0))
@@ -139,7 +140,6 @@ def stream_event_counts_per_minute(stream: DataFrame, checkpoint: str, output: s
         .groupBy(F.window("event_timestamp", "1 minute").start.alias("window_start"), "event_type")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    sink = _run_aggregate(counts, checkpoint, output)
     schema = T.StructType(
         [
             T.StructField("window_start", T.TimestampNTZType()),
@@ -147,7 +147,7 @@ def stream_event_counts_per_minute(stream: DataFrame, checkpoint: str, output: s
             T.StructField("events", T.LongType()),
         ]
     )
-    return sink.current(stream.sparkSession, schema, ["window_start", "event_type"])
+    return _run_aggregate(counts, checkpoint, output, schema, ["window_start", "event_type"])
 
 
 def stream_hourly_revenue(stream: DataFrame, checkpoint: str, output: str) -> DataFrame:
@@ -160,7 +160,6 @@ def stream_hourly_revenue(stream: DataFrame, checkpoint: str, output: str) -> Da
             F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(20,2)").alias("net_revenue"),
         )
     )
-    sink = _run_aggregate(sums, checkpoint, output)
     schema = T.StructType(
         [
             T.StructField("hour", T.TimestampNTZType()),
@@ -168,7 +167,7 @@ def stream_hourly_revenue(stream: DataFrame, checkpoint: str, output: str) -> Da
             T.StructField("net_revenue", T.DecimalType(20, 2)),
         ]
     )
-    return sink.current(stream.sparkSession, schema, ["hour"]).orderBy("hour")
+    return _run_aggregate(sums, checkpoint, output, schema, ["hour"]).orderBy("hour")
 
 
 def stream_dedupe_events(stream: DataFrame, checkpoint: str, output: str) -> DataFrame:

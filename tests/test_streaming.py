@@ -88,3 +88,28 @@ def test_stream_load_loads_every_row_once_across_a_restart(spark):
     keys = sorted(r.event_key for r in facts.collect())
     assert keys == list(range(1, 15))
     assert facts.where(F.col("event_id") == 1).count() == 2
+
+
+def test_changelog_sink_keeps_latest_rows_across_compactions(spark):
+    from pyspark.sql import types as T
+
+    from clickstar.streaming.sinks import ChangelogSink
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/sink"
+    sink = ChangelogSink(path, schema, ["k"], compact_every=2)
+    updates = {
+        0: [("a", 1), (None, 1)],
+        1: [("a", 2), ("b", 1)],
+        2: [("c", 5)],
+        3: [("b", 7)],
+        4: [("a", 9)],
+        5: [(None, 3)],
+    }
+    for epoch, rows in updates.items():
+        sink(spark.createDataFrame(rows, schema), epoch)
+    # A replayed epoch rewrites its own folder and changes nothing.
+    sink(spark.createDataFrame(updates[5], schema), 5)
+    current = {r.k: r.n for r in sink.current(spark).collect()}
+    assert current == {"a": 9, "b": 7, "c": 5, None: 3}
+    assert os.path.isdir(f"{path}/_bases/base=4")
