@@ -88,7 +88,7 @@ def upsert_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """``dim_user`` after upserting the users of the cleaned ``event_log``, as a written snapshot."""
     result = dimensions.upsert_dim_user(read_table(spark, data_dir, "dim_user"), _cleaned(spark, data_dir))
     path = f"{new_work_folder(spark, 'dim-user')}/dim_user"
-    result.write.mode("overwrite").parquet(path)
+    result.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -98,7 +98,7 @@ def upsert_dim_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "dim_event_type"), _cleaned(spark, data_dir)
     )
     path = f"{new_work_folder(spark, 'dim-event-type')}/dim_event_type"
-    result.write.mode("overwrite").parquet(path)
+    result.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -115,7 +115,7 @@ def append_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         _cleaned_in_file_order(spark, data_dir), read_table(spark, data_dir, "dim_event_type"), start
     )
     path = f"{new_work_folder(spark, 'append-facts')}/fact_event"
-    rows.write.mode("overwrite").partitionBy("date").parquet(path)
+    rows.write.mode("errorifexists").partitionBy("date").parquet(path)
     return layout.read_partitioned_fact(spark, path)
 
 
@@ -123,7 +123,7 @@ def quarantine_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows cleaning drops, with the reason, written to a quarantine table."""
     rejected = cleaning.quarantine(_raw(spark, data_dir))
     path = f"{new_work_folder(spark, 'quarantine')}/quarantine"
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -151,7 +151,7 @@ def user_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension rebuilt from facts alone, as a written snapshot."""
     path = f"{new_work_folder(spark, 'rebuild-dim-user')}/dim_user"
-    dimensions.rebuild_dim_user(_fact(spark, data_dir)).write.mode("overwrite").parquet(path)
+    dimensions.rebuild_dim_user(_fact(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -191,7 +191,7 @@ parsed AS (
          coalesce(length(session_id) > 255 OR length(event_type) > 100 OR length(country) > 100, false)
            AS too_long
   FROM trimmed),
-judged AS (
+classified AS (
   SELECT *,
          CASE WHEN user_id IS NULL THEN 'missing_user'
               WHEN uid IS NULL THEN 'bad_user'
@@ -207,7 +207,7 @@ CLEAN_EVENTS_SQL = (
     + """
 SELECT event_id, uid AS user_id, session_id, event_type, CAST(ts AS TIMESTAMP) AS event_timestamp, country,
        CAST(amt AS DECIMAL(10,2)) AS value
-FROM judged WHERE reason IS NULL
+FROM classified WHERE reason IS NULL
 """
 )
 
@@ -215,7 +215,7 @@ QUARANTINE_REJECTED_EVENTS_SQL = (
     CLEANING_STEPS_SQL
     + """
 SELECT event_id, user_id, session_id, event_type, timestamp, country, value, batch_id, source_file, reason
-FROM judged WHERE reason IS NOT NULL
+FROM classified WHERE reason IS NOT NULL
 """
 )
 
@@ -223,15 +223,15 @@ CHECK_VALUE_DOMAINS_SQL = (
     CLEANING_STEPS_SQL
     + """
 SELECT event_id, batch_id, 'user_id' AS column_name, user_id AS bad_value, 'bad_user' AS problem
-FROM judged WHERE user_id IS NOT NULL AND uid IS NULL
+FROM classified WHERE user_id IS NOT NULL AND uid IS NULL
 UNION ALL
-SELECT event_id, batch_id, 'session_id', session_id, 'too_long' FROM judged WHERE length(session_id) > 255
+SELECT event_id, batch_id, 'session_id', session_id, 'too_long' FROM classified WHERE length(session_id) > 255
 UNION ALL
-SELECT event_id, batch_id, 'event_type', event_type, 'too_long' FROM judged WHERE length(event_type) > 100
+SELECT event_id, batch_id, 'event_type', event_type, 'too_long' FROM classified WHERE length(event_type) > 100
 UNION ALL
-SELECT event_id, batch_id, 'country', country, 'too_long' FROM judged WHERE length(country) > 100
+SELECT event_id, batch_id, 'country', country, 'too_long' FROM classified WHERE length(country) > 100
 UNION ALL
-SELECT event_id, batch_id, 'value', value, 'bad_value' FROM judged
+SELECT event_id, batch_id, 'value', value, 'bad_value' FROM classified
 WHERE value IS NOT NULL AND (amt IS NULL OR abs(amt) >= 100000000)
 """
 )
@@ -242,7 +242,7 @@ LATE_ARRIVALS_REPORT_SQL = (
 , dated AS (
   SELECT batch_id, CAST(ts AS DATE) AS event_date,
          CAST(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})/[^/]*$', 1) AS DATE) AS delivery_date
-  FROM judged WHERE reason IS NULL)
+  FROM classified WHERE reason IS NULL)
 SELECT batch_id, MAX(delivery_date) AS delivery_date, COUNT(*) AS n_rows,
        CAST(COUNT(*) FILTER (WHERE event_date < delivery_date) AS BIGINT) AS late_rows,
        CAST(COUNT(*) FILTER (WHERE event_date > delivery_date) AS BIGINT) AS early_rows,
@@ -260,17 +260,17 @@ CLEANED_ROWS_SQL = (
 , cleaned AS (
   SELECT event_id, uid AS user_id, session_id, event_type, CAST(ts AS TIMESTAMP) AS event_timestamp, country,
          CAST(amt AS DECIMAL(10,2)) AS value, batch_id
-  FROM judged WHERE reason IS NULL)
+  FROM classified WHERE reason IS NULL)
 """
 )
 
 REJECTION_SUMMARY_SQL = (
     CLEANING_STEPS_SQL
     + """
-, per_batch AS (SELECT batch_id, COUNT(*) AS batch_rows FROM judged GROUP BY batch_id)
+, per_batch AS (SELECT batch_id, COUNT(*) AS batch_rows FROM classified GROUP BY batch_id)
 SELECT j.batch_id, j.reason, COUNT(*) AS rejected_rows, p.batch_rows,
        CAST(COUNT(*) AS DOUBLE) / p.batch_rows AS share
-FROM judged j JOIN per_batch p ON j.batch_id = p.batch_id
+FROM classified j JOIN per_batch p ON j.batch_id = p.batch_id
 WHERE j.reason IS NOT NULL
 GROUP BY j.batch_id, j.reason, p.batch_rows ORDER BY j.batch_id, j.reason
 """

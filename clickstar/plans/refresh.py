@@ -13,8 +13,8 @@ DAILY_USERS = T.StructType([T.StructField("dau", T.LongType()), T.StructField("d
 
 
 def store_daily_active_users(fact: DataFrame, path: str) -> None:
-    """Write the full daily-active-users table, one partition per date."""
-    daily_active_users(fact).write.mode("overwrite").partitionBy("date").parquet(path)
+    """Write the full daily-active-users table as a new folder, one partition per date."""
+    daily_active_users(fact).write.mode("errorifexists").partitionBy("date").parquet(path)
 
 
 def refresh_daily_active_users(fact: DataFrame, delivery: DataFrame, path: str) -> None:

@@ -21,9 +21,9 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of header CSV files, replacing what ``path`` held."""
+    """Write ``df`` as a new folder of header CSV files at ``path`` (which must not exist)."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .options(**_COMMON)
         .option("nullValue", "")
         .option("emptyValue", "")
