@@ -17,6 +17,7 @@ from clickstar.session import build_session
 
 
 def available_jobs() -> dict:
+    """Every public job of ``clickstar.jobs`` by name."""
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -25,6 +26,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and show or write its result."""
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="clickstar", description="Run a clickstar job.")
     parser.add_argument("job", choices=sorted(registry))

@@ -43,6 +43,7 @@ def refresh_daily_active_users(fact: DataFrame, delivery: DataFrame, path: str)
 
 
 def read_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily-active-users table, ordered by date."""
     return spark.read.schema(DAILY_USERS).parquet(path).select("date", "dau").orderBy("date")
 
 
