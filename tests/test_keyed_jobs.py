@@ -42,3 +42,10 @@ def test_keyed_job(spark, data_root, folder, name):
     keys = sorted(r.event_key for r in result.select("event_key").collect())
     start = greatest_key(path)
     assert keys == list(range(start + 1, start + 1 + len(keys)))
+
+
+def test_keys_are_reproducible_on_recomputation(spark, sf001):
+    # A recomputed task reads the same rows in the same order, so it hands out the same keys.
+    first = sorted(map(tuple, jobs.assign_event_keys(spark, sf001).collect()), key=str)
+    again = sorted(map(tuple, jobs.assign_event_keys(spark, sf001).collect()), key=str)
+    assert first == again
