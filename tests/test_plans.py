@@ -82,3 +82,20 @@ def test_scans_read_only_needed_columns(spark, sf0001, name, columns):
 def test_top_k_limits_each_partition_before_the_shuffle(spark, sf0001):
     for name in ("top_event_types", "top_users_per_day"):
         assert "WindowGroupLimit" in formatted_plan(getattr(jobs, name)(spark, sf0001))
+
+
+def test_date_filters_prune_warehouse_fact_partitions(spark):
+    import datetime as dt
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from clickstar.plans.warehouse import StarWarehouse
+    from rows import DELIVERY_A, raw_rows
+
+    wh = StarWarehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    wh.load(raw_rows(spark, DELIVERY_A, 1), "a")
+    one_day = wh.fact_event().where(F.col("date") == dt.date(2024, 1, 8))
+    plan = formatted_plan(one_day)
+    assert re.search(r"PartitionFilters: \[[^\]]*date", plan)
+    assert one_day.count() == 3
