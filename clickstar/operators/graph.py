@@ -1,4 +1,4 @@
-"""Connected components of users linked through shared session ids."""
+"""Connected components, and the users that shared session ids link."""
 
 from __future__ import annotations
 
@@ -8,67 +8,47 @@ from pyspark.sql import functions as F
 from clickstar.session import shared_folder
 
 
-def _session_star_edges(fact: DataFrame) -> DataFrame:
-    """Edges from each user of a session to the session's smallest user.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its component's smallest node, for every node of ``edges`` (a, b).
 
-    A star per session keeps the session's users connected with one edge per
-    user, instead of one per pair of users.
+    Labels start as the nodes themselves. Each round every edge offers the smaller label of
+    its two ends to both ends, then each node jumps to its label's label, until no label
+    changes. The labels are checkpointed every round, so lineage stays short and a lost
+    executor costs one round at most.
     """
-    members = (
-        fact.where(F.col("session_id").isNotNull() & F.col("user_id").isNotNull())
-        .select("session_id", "user_id")
-        .distinct()
-    )
-    hubs = members.groupBy("session_id").agg(F.min("user_id").alias("hub"))
-    edges = members.join(hubs, "session_id").where(F.col("user_id") != F.col("hub"))
-    return edges.select(F.col("user_id").alias("a"), F.col("hub").alias("b")).distinct()
+    shared_folder(edges.sparkSession)
+    both = edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct().checkpoint()
+    labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("component"))
+    changed = True
+    while changed:
+        offers = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("offer"))
+        lowered = labels.join(offers, F.col("node") == F.col("a"), "left").select(
+            "node", F.col("component").alias("old"), F.least("component", "offer").alias("component")
+        )
+        parents = lowered.select(F.col("node").alias("parent"), F.col("component").alias("grand"))
+        jumped = lowered.join(parents, F.col("component") == F.col("parent"), "left").select(
+            "node", "old", F.least("component", "grand").alias("component")
+        ).checkpoint()
+        changed = not jumped.where("component != old").isEmpty()
+        labels = jumped.select("node", "component")
+    return labels
 
 
-def user_session_components(fact: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def user_session_components(fact: DataFrame) -> DataFrame:
     """Component of every non-null user in the graph linking users who share a session.
 
-    ``component_id`` is the smallest user id of the component and
-    ``component_size`` its number of users. Labels start as the users' own ids;
-    each round every edge offers the smaller label of its two ends to both ends,
-    then each user jumps to its label's label. The labels are checkpointed every
-    round, so lineage stays short and a lost executor costs one round at most.
+    ``component_id`` is the smallest user id of the component and ``component_size`` its
+    number of users. A star per session, from each of its users to the smallest one, keeps
+    them connected with one edge per user. Users who share no session never enter the loop.
     """
-    shared_folder(fact.sparkSession)
-    edges = _session_star_edges(fact).checkpoint()
-    labels = (
-        fact.where(F.col("user_id").isNotNull())
-        .select("user_id")
-        .distinct()
-        .select("user_id", F.col("user_id").alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        ends = edges.join(labels.withColumnRenamed("user_id", "a").withColumnRenamed("label", "la"), "a")
-        ends = ends.join(labels.withColumnRenamed("user_id", "b").withColumnRenamed("label", "lb"), "b")
-        smaller = F.least("la", "lb")
-        offers = ends.select(F.col("a").alias("user_id"), smaller.alias("offer")).unionByName(
-            ends.select(F.col("b").alias("user_id"), smaller.alias("offer"))
-        )
-        best = offers.groupBy("user_id").agg(F.min("offer").alias("offer"))
-        lowered = labels.join(best, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        parents = lowered.select(F.col("user_id").alias("label"), F.col("label").alias("grand"))
-        jumped = lowered.join(parents, "label", "left").select(
-            "user_id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "user_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "user_id", F.col("label").alias("component_id"), "component_size"
+    members = fact.where("session_id is not null and user_id is not null").select("session_id", "user_id").distinct()
+    hubs = members.groupBy("session_id").agg(F.min("user_id").alias("b"), F.max("user_id").alias("top")).where("b != top")
+    linked = connected_components(members.join(hubs, "session_id").select(F.col("user_id").alias("a"), "b"))
+    sizes = linked.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    linked = linked.join(sizes, "component").withColumnRenamed("node", "user_id")
+    users = fact.where("user_id is not null").select("user_id").distinct()
+    return users.join(linked, "user_id", "left").select(
+        "user_id",
+        F.coalesce("component", "user_id").alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).cast("long").alias("component_size"),
     )
