@@ -10,6 +10,7 @@ Copies are merged before they travel: within a slice of documents only the first
 runs is sent, the others are known to be repeats. A word sequence that is the minimiser of
 very many runs is avoided as one; windows that hold nothing else travel alone, each to the
 bucket of its own hash. So no bucket has to hold a frequent phrase with all that surrounds it.
+The packed strings that a slice sends to one bucket are compressed together.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,9 @@ CROWDED = 20_000
 #: The most frequent minimisers that are avoided; each takes four bytes in every task.
 MOST_CROWDED = 1_000_000
 AVOIDED = np.uint32(1 << 31)
+#: A task counts its buckets one after another, so that it holds a fraction of its rows at a time.
+BUCKETS_PER_PARTITION = 8
+SLICE_BYTES = 4 << 20
 FACTOR = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -100,7 +105,7 @@ def _crowded_minimisers(documents: DataFrame, window: int) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = np.zeros(0, np.uint32)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             runs = _Runs(utf8(batch), nothing, window)
             if not len(runs.first):
                 continue
@@ -117,10 +122,26 @@ def _crowded_minimisers(documents: DataFrame, window: int) -> np.ndarray:
     return np.sort(np.array([row.key for row in crowded.collect()], np.uint32))
 
 
-def _repeats_among(table: pa.Table, window: int) -> Iterator[tuple[int, int, int]]:
-    """(doc_id, first, end) of the windows that occur earlier among the runs of whole buckets."""
-    table = table.sort_by([("doc_id", "ascending"), ("first", "ascending")])
-    split = [packed.split(b" ") for packed in table["packed"].to_pylist()]
+def _pack_runs(ids: np.ndarray, first: np.ndarray, packed: list[bytes]) -> bytes:
+    """Runs of words and where each begins, compressed together."""
+    head = np.array([len(ids)], "<i8").tobytes()
+    return zstandard.compress(b"".join([head, ids.astype("<i8").tobytes(), first.astype("<i8").tobytes(), b"\n".join(packed)]))
+
+
+def _unpack_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    data = zstandard.decompress(data)
+    count = int(np.frombuffer(data, "<i8", 1)[0])
+    ids, first = np.frombuffer(data, "<i8", 2 * count, 8).reshape(2, count)
+    return ids, first, data[8 + 16 * count :].split(b"\n")
+
+
+def _repeats_among(runs: list[bytes], window: int) -> np.ndarray:
+    """Rows of (doc_id, first, end) for the windows that occur earlier among the runs of one bucket."""
+    ids, first, packed = zip(*map(_unpack_runs, runs))
+    ids, first, packed = np.concatenate(ids), np.concatenate(first), list(chain.from_iterable(packed))
+    order = np.lexsort((first, ids))
+    ids, first = ids[order], first[order]
+    split = [packed[i].split(b" ") for i in order.tolist()]
     words = list(chain.from_iterable(split))
     sizes = np.array([len(own) for own in split], np.int64)
     owner = np.repeat(np.arange(len(split)), sizes)
@@ -133,22 +154,27 @@ def _repeats_among(table: pa.Table, window: int) -> Iterator[tuple[int, int, int
     order = sorted(range(len(texts)), key=texts.__getitem__)
     repeated = np.sort(at[[b for a, b in zip(order, order[1:]) if texts[a] == texts[b]]]) if len(texts) else at
     if not len(repeated):
-        return
-    begin = np.cumsum(sizes) - sizes
-    new = np.append(True, (np.diff(repeated) != 1) | (np.diff(owner[repeated]) != 0))
-    first = repeated[new]
-    last = repeated[np.append(np.flatnonzero(new)[1:], len(repeated)) - 1]
-    rows = owner[first]
-    shift = table["first"].to_numpy()[rows] - begin[rows]
-    yield from zip(table["doc_id"].to_numpy()[rows].tolist(), (first + shift).tolist(), (last + shift + 1).tolist())
+        return np.zeros((0, 3), np.int64)
+    shift = first - np.cumsum(sizes) + sizes
+    rows = owner[repeated]
+    return _joined(ids[rows], repeated + shift[rows], repeated + shift[rows] + 1)
+
+
+def _joined(ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Rows of (doc_id, first, end), where one that begins at the end of the one before joins it."""
+    begins = np.append(True, (ids[1:] != ids[:-1]) | (first[1:] != end[:-1]))
+    last = np.append(np.flatnonzero(begins)[1:], len(ids)) - 1
+    return np.stack([ids[begins], first[begins], end[last]], axis=1)
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id, first, end: runs of windows, by their first words, that also start earlier in the corpus."""
     crowded = _crowded_minimisers(documents, window)
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = parts * BUCKETS_PER_PARTITION
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             batch = batch.take(pc.sort_indices(batch.column("doc_id")))
             runs = _Runs(utf8(batch), crowded, window)
             if not len(runs.first):
@@ -157,42 +183,45 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             packed = [b" ".join(runs.words[a:b]) for a, b in spans]
             sent: dict[bytes, int] = {}
             first_of = np.fromiter(map(sent.setdefault, packed, range(len(packed))), np.int64, len(packed))
-            new = first_of == np.arange(len(packed))
+            copy = first_of != np.arange(len(packed))
             ids = batch.column("doc_id").to_numpy()[runs.document]
             start = runs.first - runs.begin[runs.document]
             end = runs.last - runs.begin[runs.document]
-            yield _rows(runs.key[new], ids[new], start[new], end[new], list(sent))
-            if not new.all():
-                # Known repeats only pass through; neighbours join into one row.
-                ids, start, end = ids[~new], start[~new], end[~new]
-                begins = np.append(True, (ids[1:] != ids[:-1]) | (start[1:] != end[:-1]))
-                ends = end[np.append(np.flatnonzero(begins)[1:], len(end)) - 1]
-                yield _rows(start[begins] * 7919 + ids[begins], ids[begins], start[begins], ends, [None] * len(ends))
+            bucket = runs.key % buckets
+            order = np.flatnonzero(~copy)[np.argsort(bucket[~copy], kind="stable")]
+            edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+            groups = [order[a:b] for a, b in zip(edges, edges[1:])]
+            sent_to = [int(bucket[group[0]]) for group in groups]
+            blobs = [_pack_runs(ids[group], start[group], [packed[i] for i in group.tolist()]) for group in groups]
+            known = [None] * len(groups)
+            if copy.any():
+                # Known repeats only pass through, by way of any bucket.
+                sent_to.append(int(ids[0]) % buckets)
+                blobs.append(None)
+                known.append(_joined(ids[copy], start[copy], end[copy]).astype("<i8").tobytes())
+            columns = [pa.array(sent_to, pa.int32()), pa.array(blobs, pa.binary()), pa.array(known, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "runs", "known"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key"):
-            known = table.filter(pc.is_null(table["packed"]))
-            yield from known.select(["doc_id", "first", "end"]).to_batches()
-            found = list(_repeats_among(table.filter(pc.is_valid(table["packed"])), window))
-            if found:
-                columns = [pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "end"])
+        for table in whole_groups(batches, "bucket"):
+            runs: dict[int, list[bytes]] = {}
+            found = []
+            for bucket, blob, known in zip(*(table[c].to_pylist() for c in ("bucket", "runs", "known"))):
+                if blob is None:
+                    found.append(np.frombuffer(known, "<i8").reshape(-1, 3))
+                else:
+                    runs.setdefault(bucket, []).append(blob)
+            for own in runs.values():
+                found.append(_repeats_among(own, window))
+            ids, first, end = np.concatenate(found).T
+            columns = [pa.array(ids), pa.array(first, pa.int32()), pa.array(end, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "end"])
 
     packed = documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        pack, "key int, doc_id bigint, first int, end int, packed binary"
+        pack, "bucket int, runs binary, known binary"
     )
-    return packed.repartition("key").sortWithinPartitions("key").mapInArrow(count, "doc_id bigint, first int, end int")
-
-
-def _rows(key: np.ndarray, ids: np.ndarray, first: np.ndarray, end: np.ndarray, packed: list) -> pa.RecordBatch:
-    columns = [
-        pa.array(key.astype(np.uint32).view(np.int32)),
-        pa.array(ids, pa.int64()),
-        pa.array(first, pa.int32()),
-        pa.array(end, pa.int32()),
-        pa.array(packed, pa.binary()),
-    ]
-    return pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "first", "end", "packed"])
+    placed = packed.repartitionById(parts, (F.col("bucket") % parts).cast("int")).sortWithinPartitions("bucket")
+    return placed.mapInArrow(count, "doc_id bigint, first int, end int")
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -206,17 +235,19 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     spans = repeated_windows(documents, window).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("_repeats"))
     spans = spans.withColumnRenamed("doc_id", "_repeats_of")
-    joined = documents.join(spans, F.col("doc_id") == F.col("_repeats_of"), "left").drop("_repeats_of")
-    schema = documents.withColumns(
-        {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_text": F.lit("").cast("string")}
-    ).schema
+    added = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_text": F.lit("").cast("string")}
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def squeeze(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            squeezed = [None if text is None else zstandard.compress(text) for text in batch.column("text").cast(pa.binary()).to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(squeezed, pa.binary()))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=SLICE_BYTES):
+            texts = [None if text is None else zstandard.decompress(text) for text in batch.column("text").to_pylist()]
             totals, removed, kept = [], [], []
-            repeats = batch.column("_repeats").to_pylist()
-            for text, spans in zip(utf8(batch), repeats):
-                words = text.split()
+            for text, spans in zip(texts, batch.column("_repeats").to_pylist()):
+                words = (text or b"").split()
                 totals.append(len(words))
                 end, left = 0, []
                 for first, last in sorted((span["first"], span["end"] + window - 1) for span in spans or ()):
@@ -226,11 +257,15 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 removed.append(len(words) - len(left))
                 kept.append(b" ".join(left))
             columns = {name: batch.column(name) for name in batch.schema.names if name != "_repeats"}
+            columns["text"] = pa.array(texts, pa.binary()).cast(pa.string())
             columns |= {"n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
             columns["kept_text"] = pa.array(kept, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
-    return joined.mapInArrow(cut, schema)
+    # Texts travel compressed to where their repeats are.
+    small = documents.mapInArrow(squeeze, documents.withColumn("text", F.col("text").cast("binary")).schema)
+    joined = small.join(spans, F.col("doc_id") == F.col("_repeats_of"), "left").drop("_repeats_of")
+    return joined.mapInArrow(cut, documents.withColumns(added).schema)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
