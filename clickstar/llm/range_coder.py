@@ -29,9 +29,12 @@ TOTAL_BITS = 24
 ORDER_0_BITS = 20
 CLASS_BITS = 12
 SLOT_BITS = 11
+SLOT_MASK = (1 << SLOT_BITS) - 1
 #: Steps after which the order-0 model is drawn up anew.
 REFRESH = frozenset({64, 128, 256, 512, 1024, 1536})
-WORD = np.uint64(32)
+WORD, TOTAL_SHIFT, SMALL = np.uint64(32), np.uint64(TOTAL_BITS), np.uint64(1 << 32)
+#: The next run length after a right prediction, where a context keeps it.
+LONGER_RUN = np.array([1, 2, 3, 3]) << 16
 
 
 class _Model:
@@ -39,50 +42,53 @@ class _Model:
 
     def __init__(self, blocks: int) -> None:
         self.rows = np.arange(blocks)
-        self.last = np.zeros(blocks, np.int64)
-        self.last_two = np.zeros(blocks, np.int64)
+        self.slots, self.states, self.kinds = self.rows << SLOT_BITS, self.rows << 4, self.rows << 8
+        self.last = self.last_two = np.zeros(blocks, np.int64)
         #: For each context the id that followed it, and above it how often in a row (up to 3).
-        self.after_one = np.zeros(blocks << SLOT_BITS, np.int32)
-        self.after_two = np.zeros(blocks << SLOT_BITS, np.int32)
+        self.after_one = np.zeros(blocks << SLOT_BITS, np.int64)
+        self.after_two = np.zeros(blocks << SLOT_BITS, np.int64)
         #: For each pair of run lengths how often order 2, order 1 and order 0 were needed.
         self.needed = np.tile(np.array([1, 1, 4], np.int64), (blocks * 16, 1))
         self.classes = np.ones((blocks, 256), np.int64)
+        self.seen: list[tuple[np.ndarray, np.ndarray]] = []
         self.refresh()
 
     def refresh(self) -> None:
-        """Deal the order-0 parts to classes of 256 neighbouring ids by how often each came."""
+        """Take in what came since the last time, and deal the range anew."""
+        if self.seen:
+            needed, kinds = (np.concatenate(column) for column in zip(*self.seen))
+            self.needed += np.bincount(needed, minlength=self.needed.size).reshape(self.needed.shape)
+            self.classes += 8 * np.bincount(kinds, minlength=self.classes.size).reshape(self.classes.shape)
+            self.seen = []
+        # Classes of 256 neighbouring ids share the order-0 parts by how often each came.
         room = (1 << CLASS_BITS) - 256
-        self.sizes = 1 + self.classes * room // self.classes.sum(axis=1, keepdims=True)
-        self.sizes[self.rows, self.classes.argmax(axis=1)] += (1 << CLASS_BITS) - self.sizes.sum(axis=1)
-        self.starts = np.cumsum(self.sizes, axis=1) - self.sizes
+        sizes = 1 + self.classes * room // self.classes.sum(axis=1, keepdims=True)
+        sizes[self.rows, self.classes.argmax(axis=1)] += (1 << CLASS_BITS) - sizes.sum(axis=1)
+        self.sizes, self.starts = sizes.ravel(), ((np.cumsum(sizes, axis=1) - sizes) << 8).ravel()
+        two, one, neither = self.needed.T
+        self.units = 1 + 14 * neither // (two + one + neither)
+        self.shares = ((16 - self.units) << ORDER_0_BITS) * two // (two + one)
 
     def class_table(self) -> np.ndarray:
         """The class of every order-0 part."""
-        return np.repeat(np.tile(np.arange(256, dtype=np.uint8), len(self.rows)), self.sizes.ravel())
+        return np.repeat(np.tile(np.arange(256), len(self.rows)), self.sizes)
 
     def predict(self) -> None:
         """Find the predictions for the next ids and their shares of the range."""
-        base, mask = self.rows << SLOT_BITS, (1 << SLOT_BITS) - 1
-        self.at_one = base + ((self.last * 40503 >> 5) & mask)
-        self.at_two = base + ((self.last * 40503 + self.last_two * 30011 >> 5) & mask)
-        one, two = self.after_one[self.at_one], self.after_two[self.at_two]
-        self.one, self.two, self.run_one, self.run_two = one & 0xFFFF, two & 0xFFFF, one >> 16, two >> 16
-        self.state = self.rows * 16 + self.run_two * 4 + self.run_one
-        right_two, right_one, neither = self.needed[self.state].T
-        self.unit = 1 + 14 * neither // (right_two + right_one + neither)
-        predicted = (16 - self.unit) << ORDER_0_BITS
-        self.share_two = predicted * right_two // (right_two + right_one)
-        self.predicted = predicted
-
-    def learn(self, ids: np.ndarray, order: np.ndarray) -> None:
-        """Take in the ids that came, and which column of ``needed`` coded each."""
-        self.needed[self.state, order] += 1
-        self.classes[self.rows, ids >> 8] += 8
-        for table, at, guess, run in (
-            (self.after_one, self.at_one, self.one, self.run_one),
-            (self.after_two, self.at_two, self.two, self.run_two),
-        ):
-            table[at] = ids | np.where(guess == ids, np.minimum(run + 1, 3), 0) << 16
+        mixed = self.last * 40503
+        self.at_one = (mixed >> 5 & SLOT_MASK) + self.slots
+        self.at_two = (mixed + self.last_two * 30011 >> 5 & SLOT_MASK) + self.slots
+        self.raw_one, self.raw_two = self.after_one.take(self.at_one), self.after_two.take(self.at_two)
+        self.one, self.two = self.raw_one & LARGEST_ID, self.raw_two & LARGEST_ID
+        self.state = (self.raw_two >> 16 << 2) + (self.raw_one >> 16) + self.states
+        self.unit, self.share_two = self.units.take(self.state), self.shares.take(self.state)
+        self.predicted = (16 - self.unit) << ORDER_0_BITS
+
+    def learn(self, ids: np.ndarray, order: np.ndarray, kind: np.ndarray) -> None:
+        """Take in the ids that came, which column of ``needed`` coded each, and their classes."""
+        self.seen.append((self.state * 3 + order, kind))
+        self.after_one[self.at_one] = LONGER_RUN.take(self.raw_one >> 16) * (self.one == ids) + ids
+        self.after_two[self.at_two] = LONGER_RUN.take(self.raw_two >> 16) * (self.two == ids) + ids
         self.last_two, self.last = self.last, ids
 
 
@@ -92,35 +98,34 @@ def _encode_blocks(ids: np.ndarray) -> list[bytes]:
     model = _Model(blocks)
     words, used = np.zeros((blocks, steps + 4), np.uint32), np.zeros(blocks, np.int64)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    columns = np.ascontiguousarray(ids.T).astype(np.int64)
-    for step, now in enumerate(columns):
+    for step, now in enumerate(np.ascontiguousarray(ids.T).astype(np.int64)):
         if step in REFRESH:
             model.refresh()
         model.predict()
-        order = np.where(model.two == now, 0, np.where(model.one == now, 1, 2))
-        kind = now >> 8
-        whole = model.predicted + model.unit * ((model.starts[model.rows, kind] << 8) + model.sizes[model.rows, kind] * (now & 255))
-        start = np.where(order == 2, whole, np.where(order == 1, model.share_two, 0))
-        share = np.where(
-            order == 2,
-            model.unit * model.sizes[model.rows, kind],
-            np.where(order == 1, model.predicted - model.share_two, model.share_two),
-        )
-        part = size >> np.uint64(TOTAL_BITS)
-        moved = low + part * start.astype(np.uint64)
+        kind = (now >> 8) + model.kinds
+        width = model.sizes.take(kind)
+        start = model.predicted + model.unit * (model.starts.take(kind) + width * (now & 255))
+        share = model.unit * width
+        order = np.full(blocks, 2)
+        hit = np.flatnonzero(model.one == now)
+        order[hit], start[hit], share[hit] = 1, model.share_two[hit], model.predicted[hit] - model.share_two[hit]
+        hit = np.flatnonzero(model.two == now)
+        order[hit], start[hit], share[hit] = 0, 0, model.share_two[hit]
+        part = size >> TOTAL_SHIFT
+        moved = low + part * start.view(np.uint64)
         carried = np.flatnonzero(moved < low)
         place = used[carried] - 1
         while len(carried):
             words[carried, place] += np.uint32(1)
             over = words[carried, place] == 0
             carried, place = carried[over], place[over] - 1
-        low, size = moved, part * share.astype(np.uint64)
-        full = np.flatnonzero(size < 2**32)
+        low, size = moved, part * share.view(np.uint64)
+        full = np.flatnonzero(size < SMALL)
         words[full, used[full]] = low[full] >> WORD
         used[full] += 1
         low[full] <<= WORD
         size[full] <<= WORD
-        model.learn(now, order)
+        model.learn(now, order, kind)
     words[model.rows, used] = low >> WORD
     words[model.rows, used + 1] = low & np.uint64(0xFFFFFFFF)
     return [row[: n + 2].astype("<u4").tobytes() for row, n in zip(words, used)]
@@ -130,7 +135,7 @@ def _decode_blocks(words: np.ndarray, begin: np.ndarray, steps: int) -> np.ndarr
     """Read blocks that begin at the given words back into rows of ids."""
     blocks = len(begin)
     model = _Model(blocks)
-    table = model.class_table()
+    table, parts = model.class_table(), model.rows << CLASS_BITS
     at = begin + 2
     code = words[begin].astype(np.uint64) << WORD | words[begin + 1].astype(np.uint64)
     size = np.full(blocks, 2**64 - 1, np.uint64)
@@ -140,24 +145,29 @@ def _decode_blocks(words: np.ndarray, begin: np.ndarray, steps: int) -> np.ndarr
             model.refresh()
             table = model.class_table()
         model.predict()
-        part = size >> np.uint64(TOTAL_BITS)
-        value = (code // part).astype(np.int64)
-        order = np.where(value < model.share_two, 0, np.where(value < model.predicted, 1, 2))
+        part = size >> TOTAL_SHIFT
+        value = (code // part).view(np.int64)
         inside = np.maximum(value - model.predicted, 0) // model.unit
-        kind = table[(model.rows << CLASS_BITS) + (inside >> 8)].astype(np.int64)
-        first, width = model.starts[model.rows, kind] << 8, model.sizes[model.rows, kind]
+        kind = table.take((inside >> 8) + parts)
+        own = kind + model.kinds
+        first, width = model.starts.take(own), model.sizes.take(own)
         small = (inside - first) // width
-        now = np.where(order == 2, (kind << 8) + small, np.where(order == 1, model.one, model.two))
-        start = np.where(order == 2, model.predicted + model.unit * (first + width * small), np.where(order == 1, model.share_two, 0))
-        share = np.where(order == 2, model.unit * width, np.where(order == 1, model.predicted - model.share_two, model.share_two))
-        code -= part * start.astype(np.uint64)
-        size = part * share.astype(np.uint64)
-        empty = np.flatnonzero(size < 2**32)
+        now = (kind << 8) + small
+        start, share = model.predicted + model.unit * (first + width * small), model.unit * width
+        order = np.full(blocks, 2)
+        hit = np.flatnonzero(value < model.predicted)
+        order[hit], start[hit], share[hit] = 1, model.share_two[hit], model.predicted[hit] - model.share_two[hit]
+        now[hit] = model.one[hit]
+        hit = np.flatnonzero(value < model.share_two)
+        order[hit], start[hit], share[hit], now[hit] = 0, 0, model.share_two[hit], model.two[hit]
+        code -= part * start.view(np.uint64)
+        size = part * share.view(np.uint64)
+        empty = np.flatnonzero(size < SMALL)
         code[empty] = code[empty] << WORD | words[at[empty]].astype(np.uint64)
         size[empty] <<= WORD
         at[empty] += 1
         ids[step] = now
-        model.learn(now, order)
+        model.learn(now, order, (now >> 8) + model.kinds)
     return ids.T
 
 

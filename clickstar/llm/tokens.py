@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -13,11 +14,15 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED = 1_000_000
 
 
+#: Letters that have one lower-case letter each and never combine, then any punctuation.
+PLAIN_WORD = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+([.,;:!?)]*)")
+
+
 class WordTokenizer:
     """Encodes each distinct word once with the tokenizers library and reuses its ids.
 
-    For tokenizers that ignore case and white space, and whose tokens end with the word.
-    A text that may hold special tokens (``<|``) is encoded as a whole.
+    For tokenizers that ignore case and white space, and whose words end in tokens marked
+    ``</w>``. A text that may hold special tokens (``<|``) is encoded as a whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -25,20 +30,37 @@ class WordTokenizer:
         self.plain = Tokenizer.from_file(path)
         self.plain.normalizer = normalizers.Sequence([])
         self.known: dict[bytes, bytes] = {}
+        ends = [number for token, number in self.whole.get_vocab().items() if token.endswith("</w>")]
+        self.ends_word = np.zeros(max(self.whole.get_vocab().values()) + 1, bool)
+        self.ends_word[ends] = True
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new lower-case words. ASCII ones need no normalising, which takes half the time."""
-        ascii_words = [word.decode() for word in words if word.isascii()]
-        others = [word.decode() for word in words if not word.isascii()]
-        for tokenizer, group in ((self.plain, ascii_words), (self.whole, others)):
-            for start in range(0, len(group), 1000):
-                part = group[start : start + 1000]
-                encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-                ids = np.array(encoding.ids, np.uint32)
-                owners = np.array(encoding.word_ids, np.int64)
-                ends = np.searchsorted(owners, np.arange(len(part)), "right") * 4
-                packed = ids.tobytes()
-                self.known.update((w.encode(), packed[a:b]) for w, a, b in zip(part, [0, *ends.tolist()], ends.tolist()))
+        """Encode new words, many at a time; plain ones need neither normalising nor word numbers."""
+        plain: list[bytes] = []
+        pieces: list[int] = []
+        others: list[bytes] = []
+        for word in words:
+            match = PLAIN_WORD.fullmatch(word.decode())
+            if match:
+                plain.append(word)
+                pieces.append(2 if match[1] else 1)
+            else:
+                others.append(word)
+        for start in range(0, len(plain), 1000):
+            part = plain[start : start + 1000]
+            text = b"\n".join(part).decode().lower()
+            ids = np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids])[np.cumsum(pieces[start : start + 1000]) - 1] + 1
+            self._keep(part, ids, ends)
+        for start in range(0, len(others), 1000):
+            part = others[start : start + 1000]
+            encoding = self.whole.encode([word.decode() for word in part], is_pretokenized=True, add_special_tokens=False)
+            owners = np.array(encoding.word_ids, np.int64)
+            self._keep(part, np.array(encoding.ids, "<u4"), np.searchsorted(owners, np.arange(len(part)), "right"))
+
+    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        packed, ends = ids.tobytes(), (4 * ends).tolist()
+        self.known.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends))))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
