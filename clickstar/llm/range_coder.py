@@ -31,7 +31,7 @@ CLASS_BITS = 12
 SLOT_BITS = 11
 SLOT_MASK = (1 << SLOT_BITS) - 1
 #: Steps after which the order-0 model is drawn up anew.
-REFRESH = frozenset({64, 128, 256, 512, 1024, 1536})
+REFRESH = frozenset({64, 128, 256, 512, 1024})
 WORD, TOTAL_SHIFT, SMALL = np.uint64(32), np.uint64(TOTAL_BITS), np.uint64(1 << 32)
 #: The next run length after a right prediction, where a context keeps it.
 LONGER_RUN = np.array([1, 2, 3, 3]) << 16
@@ -71,7 +71,7 @@ class _Model:
 
     def class_table(self) -> np.ndarray:
         """The class of every order-0 part."""
-        return np.repeat(np.tile(np.arange(256), len(self.rows)), self.sizes)
+        return np.repeat(np.tile(np.arange(256, dtype=np.uint8), len(self.rows)), self.sizes)
 
     def predict(self) -> None:
         """Find the predictions for the next ids and their shares of the range."""
@@ -148,7 +148,7 @@ def _decode_blocks(words: np.ndarray, begin: np.ndarray, steps: int) -> np.ndarr
         part = size >> TOTAL_SHIFT
         value = (code // part).view(np.int64)
         inside = np.maximum(value - model.predicted, 0) // model.unit
-        kind = table.take((inside >> 8) + parts)
+        kind = table.take((inside >> 8) + parts).astype(np.int64)
         own = kind + model.kinds
         first, width = model.starts.take(own), model.sizes.take(own)
         small = (inside - first) // width
