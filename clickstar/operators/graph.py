@@ -17,6 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     executor costs one round at most.
     """
     shared_folder(edges.sparkSession)
+    edges = edges.select("a", "b").checkpoint()
     both = edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct().checkpoint()
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("component"))
     changed = True
