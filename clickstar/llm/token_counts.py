@@ -31,8 +31,8 @@ from clickstar.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
-#: Distinct spaced words whose counts a worker keeps.
-REMEMBERED = 500_000
+#: Distinct spaced words, and pairs of tokens, that a worker keeps.
+REMEMBERED, REMEMBERED_PAIRS = 2_000_000, 500_000
 
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACED_WORD = regex.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
@@ -65,7 +65,7 @@ class PrefixCounts(dict):
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether the tokenizer keeps these two tokens when they follow each other."""
-        if len(self.neighbours) > REMEMBERED:
+        if len(self.neighbours) > REMEMBERED_PAIRS:
             self.neighbours.clear()
         tokens = [t.value for t in self.model.tokenize(left + right)]
         known = self.neighbours[left, right] = tokens == ([left, right] if left else [right])
