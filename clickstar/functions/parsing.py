@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 # Accepted event times: a date, optionally 'T' or one space and a time of day,
 # then optionally '.' with 1 to 6 fraction digits and 'Z' or a +HH:mm / -HH:mm offset.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 # A decimal numeral: optional sign, digits, optional '.' and digits.
-NUMERAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+NUMERAL_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 # A numeral whose fraction, if any, is all zeros.
-WHOLE_NUMERAL_PATTERN = r"^[+-]?\d+(\.0+)?$"
+WHOLE_NUMERAL_PATTERN = r"^[+-]?\d+(\.0+)?\z"
 
 # White space removed from both ends of numbers: space, tab, line feed, carriage
 # return, form feed and vertical tab.

@@ -22,7 +22,7 @@ from clickstar.plans.warehouse import StarWarehouse
 from clickstar.schemas import EVENT_LOG
 from clickstar.session import new_work_folder
 from clickstar.sources import csv as csv_files
-from clickstar.sources.tables import read_table, spread
+from clickstar.sources.tables import read_table
 from clickstar.streaming import jobs as stream_jobs
 from clickstar.streaming import sources as stream_sources
 
@@ -33,7 +33,7 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw events, spread over the cores for parsing."""
-    return spread(read_table(spark, data_dir, "event_log"))
+    return read_table(spark, data_dir, "event_log")
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,7 +408,8 @@ def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_sources.read_event_stream(spark, data_dir, file_pattern="event_log.parquet")
+    # As a pattern, the path may be one file or a folder of files; a stream takes no plain file.
+    return stream_sources.read_event_stream(spark, f"{data_dir}/event_log.parque[t]")
 
 
 def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _key_report(df: DataFrame, table: str, column: str) -> DataFrame:
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
@@ -39,15 +37,6 @@ def check_key_uniqueness(fact: DataFrame, dim_user: DataFrame, dim_event_type: D
     return result
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
-
-    The count is one cheap action over a dimension; above the limit the join is
-    left to the planner (sort-merge, or adaptive broadcast if it turns out small).
-    """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def find_orphan_facts(fact: DataFrame, dim_user: DataFrame, dim_event_type: DataFrame) -> DataFrame:
     """Fact rows whose non-null user or event type id has no dimension row."""
     rows = fact.select("event_key", "user_id", "event_type_id")
@@ -60,7 +49,7 @@ def find_orphan_facts(fact: DataFrame, dim_user: DataFrame, dim_event_type: Data
         .distinct()
         .join(dim_user.select("user_id"), "user_id", "left_anti")
     )
-    types = small_side(dim_event_type.select("event_type_id").distinct())
+    types = dim_event_type.select("event_type_id").distinct()
     missing_user = (
         rows.join(unknown_users, "user_id", "left_semi")
         .select("event_key", F.lit("user").alias("missing"), "user_id", "event_type_id")

@@ -21,15 +21,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in TABLES:
         reader = reader.schema(TABLES[name])
     return reader.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores when its input has fewer partitions.
-
-    A delivery that arrives as a few large files would otherwise be parsed by a
-    few tasks. With many input files (the usual case at scale) ``df`` is returned
-    unchanged and nothing is shuffled. Not for inputs whose rows are numbered by
-    position afterwards, since a shuffle does not keep row order.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -10,19 +10,15 @@ from clickstar.schemas import EVENT_LOG
 def read_event_stream(
     spark: SparkSession,
     folder: str,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the raw event Parquet files that land in ``folder``, with the declared schema.
 
-    ``file_pattern`` restricts the files taken (a glob on file names);
-    ``max_files_per_trigger`` bounds the size of each micro-batch. The stream's
+    ``folder`` may hold wildcards; ``max_files_per_trigger`` bounds the size of each micro-batch. The stream's
     checkpoint records which files each micro-batch read, so a restart resumes
     exactly after the last finished one.
     """
     reader = spark.readStream.schema(EVENT_LOG)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

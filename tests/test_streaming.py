@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from clickstar import jobs
 from clickstar.operators import activity, events, funnels
 from clickstar.operators.cleaning import clean_events
 from clickstar.plans.warehouse import StarWarehouse
@@ -113,3 +114,20 @@ def test_changelog_sink_keeps_latest_rows_across_compactions(spark):
     current = {r.k: r.n for r in sink.current(spark).collect()}
     assert current == {"a": 9, "b": 7, "c": 5, None: 3}
     assert os.path.isdir(f"{path}/_bases/base=4")
+
+
+def test_two_streams_feed_one_warehouse(spark):
+    folder, landing = landing_with_first_delivery(spark)
+    other = os.path.join(folder, "other")
+    land(spark, other, DELIVERY_B, 2, "d2")
+    for name, files in (("one", landing), ("two", other)):
+        stream_jobs.stream_load_star(read_event_stream(spark, f"{files}/*"), StarWarehouse(spark, f"{folder}/wh"), f"{folder}/{name}")
+    assert StarWarehouse(spark, f"{folder}/wh").fact_event().count() == 14
+
+
+def test_stream_jobs_read_a_table_that_is_a_file_or_a_folder(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{sf0001}/event_log.parquet").repartition(3).write.parquet(f"{folder}/event_log.parquet")
+    job = jobs.stream_top_event_types
+    whole = sorted_rows(job(spark, sf0001))
+    assert whole and whole == sorted_rows(job(spark, folder))
