@@ -83,9 +83,9 @@ def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = LEARN_ROW
     # The sample's size is bounded by `rows`.
     chosen = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     learned = chosen.mapInArrow(describe, "quality int, features array<double>").collect()
-    features = np.array([[*row.features, 1.0] for row in learned]).reshape(len(learned), -1)
+    features = np.array([[*row.features, 1.0] for row in learned]).reshape(len(learned), len(text_features(b"")) + 1)
     good = np.array([row.quality for row in learned], np.float64)
-    weights = np.zeros(features.shape[1] or len(text_features(b"")) + 1)
+    weights = np.zeros(features.shape[1])
     for _ in range(30 if len(learned) else 0):
         chance = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
         curve = (features * (chance * (1 - chance))[:, None]).T @ features + 0.05 * np.eye(len(weights))

@@ -33,6 +33,8 @@ SLOT_MASK = (1 << SLOT_BITS) - 1
 #: Steps after which the order-0 model is drawn up anew.
 REFRESH = frozenset({64, 128, 256, 512, 1024})
 WORD, TOTAL_SHIFT, SMALL = np.uint64(32), np.uint64(TOTAL_BITS), np.uint64(1 << 32)
+#: The largest part of the range; only damaged data point beyond it.
+MOST = np.uint64((1 << TOTAL_BITS) - 1)
 #: The next run length after a right prediction, where a context keeps it.
 LONGER_RUN = np.array([1, 2, 3, 3]) << 16
 
@@ -146,7 +148,7 @@ def _decode_blocks(words: np.ndarray, begin: np.ndarray, steps: int) -> np.ndarr
             table = model.class_table()
         model.predict()
         part = size >> TOTAL_SHIFT
-        value = (code // part).view(np.int64)
+        value = np.minimum(code // part, MOST).view(np.int64)
         inside = np.maximum(value - model.predicted, 0) // model.unit
         kind = table.take((inside >> 8) + parts).astype(np.int64)
         own = kind + model.kinds
@@ -163,7 +165,7 @@ def _decode_blocks(words: np.ndarray, begin: np.ndarray, steps: int) -> np.ndarr
         code -= part * start.view(np.uint64)
         size = part * share.view(np.uint64)
         empty = np.flatnonzero(size < SMALL)
-        code[empty] = code[empty] << WORD | words[at[empty]].astype(np.uint64)
+        code[empty] = code[empty] << WORD | words.take(at[empty], mode="clip").astype(np.uint64)
         size[empty] <<= WORD
         at[empty] += 1
         ids[step] = now

@@ -142,8 +142,8 @@ def near_print_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
-            cells, own = table["cell"].to_numpy(), table["print"].to_numpy()
-            links = np.array(_tree_links(cells, own, most_bits), np.int64).reshape(-1, 2)
+            cells, own = table["cell"].to_numpy(), table["print"].to_numpy().view(np.uint64)
+            links = np.array(_tree_links(cells, own, most_bits), np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_pydict({"a": links[:, 0], "b": links[:, 1]})
 
     placed = prints.mapInArrow(place, "cell bigint, print bigint")
