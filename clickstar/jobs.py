@@ -17,7 +17,7 @@ from clickstar.operators import models, quality, retention, revenue
 from clickstar.operators.facts import fact_rows, max_event_key
 from clickstar.operators.keys import number_rows
 from clickstar.plans import layout, loads, refresh
-from clickstar.plans.sql import run_sql
+from clickstar.plans.sql import DEFAULT_QUERY, run_sql
 from clickstar.plans.warehouse import StarWarehouse
 from clickstar.schemas import EVENT_LOG
 from clickstar.session import new_work_folder
@@ -219,13 +219,13 @@ def write_fact_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.partition_row_counts(spark, path)
 
 
-def run_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The query runner's default statement over views of the star tables."""
+def run_sql_query(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
+    """The caller's ``query`` over views of the star tables; by default daily active users."""
     tables = {
         name: read_table(spark, data_dir, name)
         for name in ("fact_event", "dim_user", "dim_event_type", "staging_events")
     }
-    return run_sql(spark, tables)
+    return run_sql(spark, tables, query)
 
 
 # Analyses ------------------------------------------------------------------
