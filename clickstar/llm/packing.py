@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import slices, utf8
+from clickstar.llm.common import slices
 from clickstar.llm.tokens import default_tokenizer, word_tokenizer
 from clickstar.sources.tables import read_table
 
@@ -100,7 +100,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, e
         encoder = word_tokenizer(tokenizer)
         sequences = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
-            ids = [np.frombuffer(own + end, "<u4") for own in encoder.encode(utf8(batch))]
+            ids = [np.frombuffer(own + end, "<u4") for own in encoder.encode(batch.column("text"))]
             numbers, starts, lengths, sequence, offsets = np.array(pack_shard(ids, window), np.int64).T
             columns = [
                 batch.column("doc_id").cast(pa.int64()).take(pa.array(numbers)),

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickstar.llm.common import slices
+from clickstar.llm.words import joined_per_text, spaced_words
 from clickstar.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -34,8 +35,6 @@ TOKEN_LIMIT = 1024
 #: Distinct spaced words, and pairs of tokens, that a worker keeps.
 REMEMBERED, REMEMBERED_PAIRS = 2_000_000, 500_000
 
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SPACED_WORD = regex.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
 #: How byte-level BPE splits text before merging.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -139,13 +138,16 @@ class PrefixCounts(dict):
         changes = self[word] = array("i", map(sub, counts, [0, *counts])).tobytes()
         return changes
 
-    def of(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For each text, the number of tokens of its first 1, 2, … code points up to all."""
-        split = [SPACED_WORD.findall(text) for text in texts]
-        for word in sorted(set().union(*split).difference(self)):
+        words, firsts = spaced_words(texts)
+        distinct = words.dictionary.to_pylist()
+        for word in sorted(set(distinct).difference(self)):
             self[word]  # in sorted order, so that most of each word's prefixes are known
-        for words in split:
-            yield np.cumsum(np.frombuffer(b"".join([self[word] for word in words]), np.int32))
+        changes, begins = joined_per_text(words, firsts, [self[word] for word in distinct])
+        changes = np.frombuffer(changes, np.int32)
+        for begin, end in zip(begins[:-1] // 4, begins[1:] // 4):
+            yield np.cumsum(changes[begin:end])
 
 
 @lru_cache(maxsize=2)
@@ -168,17 +170,16 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = TOKEN_LIMIT,
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = prefix_counts(tokenizer)
         for batch in slices(batches):
-            sizes, tokens, fitting, prefixes = [], [], [], []
-            texts = pc.fill_null(batch.column("text"), "").to_pylist()
-            for text, counts in zip(texts, counter.of(texts)):
+            tokens, fitting, prefixes = [], [], []
+            for counts in counter.of(batch.column("text")):
                 fits = np.flatnonzero(counts <= limit)
-                sizes.append(len(text.encode()))
                 tokens.append(int(counts[-1]) if len(counts) else 0)
                 fitting.append(int(fits[-1]) + 1 if len(fits) else 0)
                 if keep_prefixes:
                     prefixes.append(counts.astype(np.int32))
             columns = {"doc_id": batch.column("doc_id").cast(pa.int64())}
-            columns |= {"n_bytes": pa.array(sizes, pa.int64()), "n_tokens": pa.array(tokens, pa.int64())}
+            columns["n_bytes"] = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
+            columns["n_tokens"] = pa.array(tokens, pa.int64())
             columns["fitting_chars"] = pa.array(fitting, pa.int64())
             if keep_prefixes:
                 columns["prefix_tokens"] = pa.array(prefixes, pa.list_(pa.int32()))

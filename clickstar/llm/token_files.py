@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import slices, utf8, with_ordered_part
+from clickstar.llm.common import slices, with_ordered_part
 from clickstar.llm.range_coder import decode, encode
 from clickstar.llm.tokens import default_tokenizer, word_tokenizer
 from clickstar.session import new_work_folder
@@ -49,7 +49,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         doc_ids, ids = [], []
         for batch in slices(batches):
             part = batch.column("part")[0].as_py()
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), encoder.encode(utf8(batch))):
+            for doc_id, own in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 if held and held + len(own) // 4 >= ROW_IDS:
                     yield row(part, before, doc_ids, ids)
                     before, held, doc_ids, ids = before + held, 0, [], []

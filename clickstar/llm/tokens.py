@@ -7,8 +7,12 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
+from clickstar.llm.words import joined_per_text, spaced_words
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words whose ids a worker keeps.
 REMEMBERED = 500_000
@@ -62,19 +66,18 @@ class WordTokenizer:
         packed, ends = ids.tobytes(), (4 * ends).tolist()
         self.known.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends))))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        split = [[] if b"<|" in text else text.lower().split() for text in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        words, firsts = spaced_words(texts)
+        distinct = [word.strip().lower() for word in words.dictionary.cast(pa.large_binary()).to_pylist()]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn(set().union(*split).difference(self.known))
-        ids = self.known.__getitem__
-        return [
-            np.array(self.whole.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-            if b"<|" in text
-            else b"".join(map(ids, words))
-            for text, words in zip(texts, split)
-        ]
+        self._learn(set(distinct).difference(self.known))
+        ids, begins = joined_per_text(words, firsts, [self.known[word] for word in distinct])
+        encoded = [ids[begin:end].to_pybytes() for begin, end in zip(begins.tolist(), begins[1:].tolist())]
+        for i in np.flatnonzero(pc.fill_null(pc.match_substring(texts, "<|"), False)):
+            encoded[i] = np.array(self.whole.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+        return encoded
 
 
 @lru_cache(maxsize=2)
