@@ -7,7 +7,8 @@ import decimal
 
 from pyspark.sql import functions as F
 
-from clickstar.operators.models import churn_prediction, held_out_accuracy, purchase_propensity
+from clickstar.operators.models import churn_prediction, held_out_accuracy, held_out_ranking, purchase_propensity
+from clickstar.operators.funnels import ordered_session_funnel
 from clickstar.schemas import DIM_USER, FACT_EVENT
 from clickstar.sources.tables import read_table
 
@@ -59,3 +60,37 @@ def test_models_beat_or_match_the_majority_class_on_real_tables(spark, sf001):
     labelled = scored.where(F.col("held_out") & F.col("churned").isNotNull())
     majority = labelled.agg(F.avg(F.col("churned").cast("double"))).first()[0]
     assert held_out_accuracy(scored, "churned", "churn_probability") >= max(majority, 1 - majority) - 0.02
+
+
+def test_churn_model_ranks_better_than_chance_on_real_tables(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    scored = churn_prediction(read_table(spark, folder, "fact_event"), read_table(spark, folder, "dim_user"))
+    assert held_out_ranking(scored, "churned", "churn_probability") > 0.6
+
+
+def test_every_session_is_scored_and_later_events_do_not_change_its_features(spark):
+    kinds = {
+        "bought": ["purchase", "view", "view", "view"],
+        "short": ["view"],
+        "huge": ["view", "click", "view"] + ["click"] * 3000 + ["purchase"],
+    }
+    kinds |= {f"s{i}": ["view", "click", "view"] + ["purchase"] * (i % 2) for i in range(40)}
+    rows = [(1, kind, s, START + dt.timedelta(seconds=i)) for s, steps in kinds.items() for i, kind in enumerate(steps)]
+    rows.append((2, "view", "last", START + dt.timedelta(days=1)))
+    scored = {r.session_id: r for r in purchase_propensity(spark.createDataFrame(fact_rows(rows), FACT_EVENT)).collect()}
+    assert set(scored) == {*kinds, "last"}
+    assert scored["bought"].already_purchased and scored["bought"].purchase_probability == 1
+    assert scored["bought"].purchased is None and scored["short"].purchased is None
+    assert scored["huge"].purchased and scored["s1"].purchased and scored["s0"].purchased is False
+    assert scored["huge"].purchase_probability == scored["s0"].purchase_probability == scored["s1"].purchase_probability
+    assert scored["last"].is_open
+
+
+def test_ordered_funnel_with_one_dominant_session(spark):
+    # Almost all rows have no session; there the cart comes after the view, but the purchase before the cart.
+    rows = [(1, "add_to_cart", None, START + dt.timedelta(seconds=10 + i % 5)) for i in range(3000)]
+    rows += [(1, "view", None, START), (1, "purchase", None, START + dt.timedelta(seconds=5))]
+    rows += [(2, kind, "a", START + dt.timedelta(seconds=i)) for i, kind in enumerate(["view", "add_to_cart", "purchase"])]
+    rows += [(3, kind, "b", START + dt.timedelta(seconds=i)) for i, kind in enumerate(["add_to_cart", "view"])]
+    row = ordered_session_funnel(spark.createDataFrame(fact_rows(rows), FACT_EVENT)).first()
+    assert (row.n_view_sessions, row.n_cart_sessions, row.n_purchase_sessions) == (3, 2, 1)
