@@ -15,7 +15,7 @@ from clickstar.llm.words import joined_per_text, spaced_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words whose ids a worker keeps.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 #: Letters that have one lower-case letter each and never combine, then any punctuation.
@@ -71,7 +71,7 @@ class WordTokenizer:
         words, firsts = spaced_words(texts)
         distinct = [word.strip().lower() for word in words.dictionary.cast(pa.large_binary()).to_pylist()]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = {word: self.known[word] for word in self.known.keys() & set(distinct)}
         self._learn(set(distinct).difference(self.known))
         ids, begins = joined_per_text(words, firsts, [self.known[word] for word in distinct])
         encoded = [ids[begin:end].to_pybytes() for begin, end in zip(begins.tolist(), begins[1:].tolist())]
