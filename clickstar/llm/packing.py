@@ -1,7 +1,8 @@
 """Packs documents into full training windows, next to documents on similar subjects.
 
-Every task indexes a run of its documents (a shard) by BM25 over token ids. A seed document
-opens a window; its best unused neighbours from the index follow until the window is full.
+The documents are first sorted by a weighted min-hash of their token ids, in which rare ids
+weigh most, so that similar ones lie close together in the whole table. Every task then
+indexes a run of its documents (a shard) by BM25 over token ids. A seed document opens a window; its best unused neighbours from the index follow until the window is full.
 What is left of a cut document opens the next window. What remains at the end of a shard is
 dealt into sequences whose lengths are powers of two, so no window needs padding.
 """
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import slices
+from clickstar.llm.common import slices, written
 from clickstar.llm.tokens import default_tokenizer, word_tokenizer
 from clickstar.sources.tables import read_table
 
@@ -25,6 +26,8 @@ END_ID = 1
 #: Words of a seed that are looked up: those that weigh most in it.
 QUERY_TERMS = 16
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+#: Min-hashes a document is sorted by, and the power of an id's rarity that is its weight in them.
+HASHES, RARITY_POWER = 4, 4
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -85,6 +88,51 @@ def pack_shard(documents: list[np.ndarray], window: int = WINDOW) -> list[tuple[
     return pieces
 
 
+def id_ranks(encoded: DataFrame, kind: np.dtype) -> np.ndarray:
+    """For each min-hash, every id's rank in a random order that favours ids rare in the whole table."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in slices(batches, "ids"):
+            own = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(total))
+            own[: len(total)] += total
+            total = own
+        known = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(total[known])], ["id", "n"])
+
+    # Few tasks, as each returns up to a whole vocabulary.
+    tasks = encoded.select("ids").coalesce(encoded.sparkSession.sparkContext.defaultParallelism)
+    counts = tasks.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    known, n = (counts.column(name).to_numpy() for name in ("id", "n"))
+    total = np.ones(int(known.max(initial=0)) + 1)
+    total[known] = n
+    weights = np.log((total.sum() + 1) / total) ** RARITY_POWER
+    return np.argsort(np.argsort(np.random.default_rng(0).exponential(size=(HASHES, len(total))) / weights)).astype(">u4")
+
+
+def side_by_side(encoded: DataFrame, kind: np.dtype) -> DataFrame:
+    """``encoded`` sorted so that documents with the same rare ids follow each other.
+
+    Documents with equal min-hashes are split by their row number, so many copies of one
+    text do not meet in one task.
+    """
+    ranks = id_ranks(encoded, kind)
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            own = batch.column("ids").to_pylist()
+            ids = np.frombuffer(b"".join(own), kind)
+            begin = np.cumsum([0, *map(len, own[:-1])]) // kind.itemsize
+            first = np.stack([np.minimum.reduceat(rank[ids], begin) for rank in ranks], axis=1).astype(">u4")
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([row.tobytes() for row in first], pa.binary())], [*batch.schema.names, "place"]
+            )
+
+    numbered = encoded.withColumn("row", F.monotonically_increasing_id())
+    placed = numbered.mapInArrow(place, "doc_id bigint, ids binary, row bigint, place binary")
+    return placed.repartitionByRange("place", "row").sortWithinPartitions("place", "row").select("doc_id", "ids")
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Every token of every whole text, with ``end_id`` after each, dealt into sequences.
 
@@ -94,23 +142,30 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, e
     null or empty text has only the end id. Repeated documents are packed one by one; other
     columns are ignored. ``window`` must be a power of two.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    kind = np.min_scalar_type(max(len(word_tokenizer(tokenizer).ends_word) - 1, end_id))
+    end = np.array([end_id], kind).tobytes()
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer)
-        sequences = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
-            ids = [np.frombuffer(own + end, "<u4") for own in encoder.encode(batch.column("text"))]
+            ids = [np.frombuffer(own, "<u4").astype(kind).tobytes() + end for own in encoder.encode(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences = TaskContext.get().partitionId() << 40
+        for batch in slices(batches, "ids"):
+            ids = [np.frombuffer(own, kind).astype("<u4") for own in batch.column("ids").to_pylist()]
             numbers, starts, lengths, sequence, offsets = np.array(pack_shard(ids, window), np.int64).T
             columns = [
-                batch.column("doc_id").cast(pa.int64()).take(pa.array(numbers)),
+                batch.column("doc_id").take(pa.array(numbers)),
                 *(pa.array(c) for c in (starts, lengths, np.array([len(own) for own in ids])[numbers], sequence + sequences, offsets)),
                 pa.array([ids[n][s : s + size].tobytes() for n, s, size in zip(numbers, starts, lengths)], pa.binary()),
             ]
             sequences += int(sequence[-1]) + 1
             yield pa.RecordBatch.from_arrays(columns, [name.split()[0] for name in PIECES.split(", ")])
 
-    return documents.select("doc_id", "text").mapInArrow(pack, PIECES)
+    encoded = written(documents.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary"), "packing-ids")
+    return side_by_side(encoded, kind).mapInArrow(pack, PIECES)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

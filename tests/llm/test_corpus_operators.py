@@ -157,6 +157,19 @@ def test_packing_holds_every_id_once_without_padding(docs):
         assert np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_packing_brings_copies_from_all_partitions_together(spark):
+    own = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join("".join(own.choices(letters, k=5)) for _ in range(12)) for _ in range(200)]
+    rows = [(copy * 1000 + i, text) for copy in range(4) for i, text in enumerate(texts)]
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id bigint, text string")
+    windows = {}
+    for piece in packing.pack_documents(apart, default_tokenizer(), window=256).collect():
+        windows.setdefault(piece.doc_id, set()).add(piece.sequence_id)
+    together = [bool(windows[i] & windows[copy * 1000 + i]) for i in range(200) for copy in (1, 2, 3)]
+    assert sum(together) > 0.7 * len(together)
+
+
 def test_benchmark_passages_are_found(docs, benchmark):
     got = by_id(decontamination.contamination_report(docs, benchmark))
     items = [" ".join(PROSE[0].split()[5:25]), "ünïcode 日本語", "12 34"]
