@@ -23,7 +23,7 @@ from clickstar.sources.tables import read_table
 
 WINDOW = 2048
 END_ID = 1
-#: Words of a seed that are looked up: those that weigh most in it.
+#: Words of a seed that are looked up at a time, those that weigh most in it first.
 QUERY_TERMS = 16
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 #: Min-hashes a document is sorted by, and the power of an id's rarity that is its weight in them.
@@ -47,15 +47,21 @@ class LexicalIndex:
         by_document = np.lexsort((-self.weights, self.documents))
         number = np.repeat(np.arange(len(known)), df)[by_document]
         begin = np.searchsorted(self.documents[by_document], np.arange(len(documents) + 1))
-        self.queries = [number[a : min(a + QUERY_TERMS, b)] for a, b in zip(begin, begin[1:])]
+        self.queries = [number[a:b] for a, b in zip(begin, begin[1:])]
 
-    def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a term with ``seed``'s query, best first; ties in document order."""
-        places = np.concatenate([np.arange(self.first[t], self.last[t]) for t in self.queries[seed]])
-        scores = np.bincount(self.documents[places], self.weights[places], len(used))
-        scores[used] = 0
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+    def neighbours(self, seed: int, used: np.ndarray) -> Iterator[int]:
+        """Unused documents that share a term with ``seed``, best first; ties in document order.
+
+        Those that share one of its heaviest terms come first. The next terms are looked up
+        when these documents run out; by then the caller has marked them in ``used``.
+        """
+        query = self.queries[seed]
+        for head in range(0, len(query), QUERY_TERMS):
+            places = np.concatenate([np.arange(self.first[t], self.last[t]) for t in query[head : head + QUERY_TERMS]])
+            scores = np.bincount(self.documents[places], self.weights[places], len(used))
+            scores[used] = 0
+            found = np.flatnonzero(scores)
+            yield from found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
 def pack_shard(documents: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
@@ -74,7 +80,7 @@ def pack_shard(documents: list[np.ndarray], window: int = WINDOW) -> list[tuple[
         while offset < room:
             if start == sizes[seed]:
                 if nearby is None:
-                    nearby = iter(index.neighbours(first, used).tolist())
+                    nearby = index.neighbours(first, used)
                 seed, start = next(nearby, -1), 0
                 while seed < 0:
                     seed, unused = (-1 if used[unused] else unused), unused + 1

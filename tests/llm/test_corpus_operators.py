@@ -157,6 +157,14 @@ def test_packing_holds_every_id_once_without_padding(docs):
         assert np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_packing_looks_up_all_terms_of_a_seed():
+    seed = np.repeat(np.arange(100, 140), np.arange(40, 0, -1))  # the ids that weigh least come last
+    others = [np.arange(1000 + 50 * i, 1050 + 50 * i) for i in range(5)]
+    related = np.array([139] * 50)
+    pieces = packing.pack_shard([seed, *others, related], window=1024)
+    assert [document for document, *_ in pieces][:2] == [0, 6]
+
+
 def test_packing_brings_copies_from_all_partitions_together(spark):
     own = random.Random(3)
     letters = "abcdefghijklmnopqrstuvwxyz"
