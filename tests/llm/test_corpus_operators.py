@@ -194,6 +194,17 @@ def test_benchmark_passages_are_found(docs, benchmark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {k for k, r in got.items() if not r.contaminated}
 
 
+def test_benchmark_in_blocks_gives_the_same_report(docs, benchmark):
+    def report(**options):
+        rows = decontamination.contamination_report(docs, benchmark, **options).collect()
+        return {r.doc_id: (*r[1:5], sorted(map(str, r.matches))) for r in rows}
+
+    assert report(block_bytes=1) == report()
+    kept = decontamination.without_contaminated(docs, benchmark, block_bytes=1)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {k for k, r in report().items() if not r[3]}
+
+
 def test_classifiers_do_well_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
