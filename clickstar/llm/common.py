@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.session import new_work_folder
@@ -65,6 +65,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(waiting)
 
 
+def top_rows(df: DataFrame, groups: list[str], order: list[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, with their int ``rank``.
+
+    Groups are cut once within runs of 256 tasks, so the last step sees few rows of each.
+    """
+    near = df.withColumn("tasks", F.floor(F.spark_partition_id() / 256))
+    for group in ([*groups, "tasks"], groups):
+        near = near.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= k)
+    return near.drop("tasks")
+
+
 def with_ordered_part(df: DataFrame, key: str = "doc_id", column: str = "part") -> tuple[DataFrame, int]:
     """``df`` with an int ``column`` that rises with ``key`` and splits the rows evenly; and the number of parts.
 
