@@ -119,7 +119,7 @@ class Treap:
 
     def scores(self, points: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Exact scores of single documents, given their point for each term."""
-        counts = np.where(points >= 0, self.counts[points - len(self.quarters)], 0).astype(np.int64)
+        counts = np.where(points >= 0, self.counts[np.maximum(points - len(self.quarters), 0)], 0).astype(np.int64)
         return impact(counts, lengths[:, None]) @ weights
 
 

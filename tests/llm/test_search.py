@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from clickstar.llm import search
@@ -62,6 +63,14 @@ def test_ranking_equals_brute_force(spark, monkeypatch, shard_bytes, block_bytes
     assert sorted(map(tuple, found.collect()), key=str) == expected(rows, ITEMS, 20)
 
 
+def test_rare_terms_have_more_cells_than_points():
+    rows = np.arange(40)
+    treap = search.Treap.build(rows, rows % 40, np.ones(40, int), np.full(40, 9000), 40)
+    assert len(treap.quarters) > len(treap.counts)
+    found, scores = search.best_documents(treap, np.array([3, 17]), np.array([2, 5]), np.full(40, 100), 1, 1)
+    assert (found.tolist(), scores.tolist()) == ([17], [5 * (10**9 // 3000)])
+
+
 def test_empty_tables_give_no_ranks(spark):
     documents = spark.createDataFrame([], "doc_id bigint, text string")
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
