@@ -100,8 +100,8 @@ def write_archive(pages: DataFrame, folder: str, smallest_revisit: int = 0) -> N
     ).write.parquet(f"{folder}/records")
     kept = keyed.select("page", "payload").join(keepers, F.col("page") == F.col("keeper"))
     # A page_id that repeats with another html meets a digest that isn't its own.
-    kept = kept.where(F.sha2("payload", 256) == F.col("payload_key")).dropDuplicates(["page", "payload_key"])
-    kept.select("payload_key", "payload").write.parquet(f"{folder}/payloads")
+    kept = kept.where(F.sha2("payload", 256) == F.col("payload_key")).dropDuplicates(["keeper", "payload_key"])
+    kept.select("payload_key", "payload").write.option("compression", "zstd").parquet(f"{folder}/payloads")
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
