@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,8 +25,17 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; Python workers live on between stages and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Arrow batches cut so that ``column`` holds about ``limit`` bytes each; one longer value stays whole."""
+    release_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -34,6 +44,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         starts = np.flatnonzero(np.diff(slots, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+        del batch
+    release_memory()
 
 
 def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
@@ -47,6 +59,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
     The last group of a batch waits for the next batch, so memory holds one batch
     and one group.
     """
+    release_memory()
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
@@ -63,6 +76,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         waiting.append(batch)
     if waiting:
         yield pa.Table.from_batches(waiting)
+    waiting.clear()
+    release_memory()
 
 
 def top_rows(df: DataFrame, groups: list[str], order: list[Column], k: int) -> DataFrame:
