@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,22 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Dictionaries that Python workers fill while they run tasks of one stage.
+KEPT_WITHIN_STAGE: list[dict] = []
+_last_stage: list[int | None] = [None]
+
+
 def release_memory() -> None:
-    """Return freed memory to the system; Python workers live on between stages and would keep it."""
+    """Return freed memory to the system; Python workers live on between tasks and would keep it.
+
+    When a worker comes to another stage, it also forgets what it kept within the last one.
+    """
+    context = TaskContext.get()
+    stage = context.stageId() if context else None
+    if stage != _last_stage[0]:
+        _last_stage[0] = stage
+        for kept in KEPT_WITHIN_STAGE:
+            kept.clear()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:

@@ -11,12 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
+from clickstar.llm.common import KEPT_WITHIN_STAGE
 from clickstar.llm.words import joined_per_text, spaced_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Distinct words whose ids a worker keeps.
-REMEMBERED = 1_000_000
-
+#: Memory for words and their ids that a worker keeps, and what each word takes besides its bytes.
+REMEMBERED_BYTES, WORD_BYTES = 128 << 20, 150
 
 #: Letters that have one lower-case letter each and never combine, then any punctuation.
 PLAIN_WORD = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+([.,;:!?)]*)")
@@ -34,6 +34,8 @@ class WordTokenizer:
         self.plain = Tokenizer.from_file(path)
         self.plain.normalizer = normalizers.Sequence([])
         self.known: dict[bytes, bytes] = {}
+        self.known_bytes = 0
+        KEPT_WITHIN_STAGE.append(self.known)
         ends = [number for token, number in self.whole.get_vocab().items() if token.endswith("</w>")]
         self.ends_word = np.zeros(max(self.whole.get_vocab().values()) + 1, bool)
         self.ends_word[ends] = True
@@ -64,14 +66,18 @@ class WordTokenizer:
 
     def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
         packed, ends = ids.tobytes(), (4 * ends).tolist()
+        self.known_bytes += sum(map(len, words)) + len(packed) + WORD_BYTES * len(words)
         self.known.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends))))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         words, firsts = spaced_words(texts)
         distinct = [word.strip().lower() for word in words.dictionary.cast(pa.large_binary()).to_pylist()]
-        if len(self.known) > REMEMBERED:
-            self.known = {word: self.known[word] for word in self.known.keys() & set(distinct)}
+        if self.known_bytes > REMEMBERED_BYTES or not self.known:
+            used = {word: self.known[word] for word in self.known.keys() & set(distinct)}
+            self.known.clear()
+            self.known.update(used)
+            self.known_bytes = sum(len(word) + len(ids) + WORD_BYTES for word, ids in used.items())
         self._learn(set(distinct).difference(self.known))
         ids, begins = joined_per_text(words, firsts, [self.known[word] for word in distinct])
         encoded = [ids[begin:end].to_pybytes() for begin, end in zip(begins.tolist(), begins[1:].tolist())]
