@@ -14,3 +14,9 @@ def floor_to_hour(ts: Column) -> Column:
 def floor_to_minute(ts: Column) -> Column:
     """Start of the clock minute holding ``ts``."""
     return F.timestamp_add("MINUTE", F.minute(ts), floor_to_hour(ts))
+
+
+def wall_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 to ``ts`` on the wall clock."""
+    days = F.date_diff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)

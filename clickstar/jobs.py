@@ -12,17 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.operators import activity, approx, cleaning, dimensions, events, funnels, graph
-from clickstar.operators import models, quality, retention, revenue
+from clickstar.operators import activity, approx, cleaning, cohorts, dimensions, events, funnels, graph
+from clickstar.operators import models, quality, retention, revenue, sessions
 from clickstar.operators.facts import fact_rows, max_event_key
 from clickstar.operators.keys import number_rows
-from clickstar.plans import layout, loads, refresh
-from clickstar.plans.sql import DEFAULT_QUERY, run_sql
+from clickstar.plans import layout, loads, personal_data, refresh
+from clickstar.plans.sql import DEFAULT_QUERY, read_sql_file, run_sql, run_statements
 from clickstar.plans.warehouse import StarWarehouse
 from clickstar.schemas import EVENT_LOG
 from clickstar.session import new_work_folder
 from clickstar.sources import csv as csv_files
-from clickstar.sources.tables import read_table
+from clickstar.sources.tables import read_table, table_path
 from clickstar.streaming import jobs as stream_jobs
 from clickstar.streaming import sources as stream_sources
 
@@ -32,7 +32,6 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw events, spread over the cores for parsing."""
     return read_table(spark, data_dir, "event_log")
 
 
@@ -40,11 +39,6 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_events(_raw(spark, data_dir))
 
 
-def _cleaned_in_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows straight from the file scan, whose partitions are reproducible."""
-    return cleaning.clean_events(read_table(spark, data_dir, "event_log"))
-
-
 def _warehouse(spark: SparkSession, data_dir: str, job: str) -> StarWarehouse:
     return StarWarehouse(spark, new_work_folder(spark, job), seed=data_dir)
 
@@ -61,8 +55,7 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every delivery of ``event_log`` in batch order; the final user dimension."""
     warehouse = _warehouse(spark, data_dir, "load-all-batches")
-    # Each batch is a small slice here; spreading slices would only add shuffles.
-    return loads.load_batches(warehouse, read_table(spark, data_dir, "event_log"))
+    return loads.load_batches(warehouse, _raw(spark, data_dir))
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +98,14 @@ def upsert_dim_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows of ``event_log`` with gapless new keys above the facts' greatest key."""
     start = max_event_key(_fact(spark, data_dir))
-    return number_rows(_cleaned_in_file_order(spark, data_dir), start, column="event_key")
+    return number_rows(_cleaned(spark, data_dir), start, column="event_key")
 
 
 def append_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows for the cleaned ``event_log`` against the given type dimension, written by date."""
     start = max_event_key(_fact(spark, data_dir))
     rows = fact_rows(
-        _cleaned_in_file_order(spark, data_dir), read_table(spark, data_dir, "dim_event_type"), start
+        _cleaned(spark, data_dir), read_table(spark, data_dir, "dim_event_type"), start
     )
     path = f"{new_work_folder(spark, 'append-facts')}/fact_event"
     rows.write.mode("errorifexists").partitionBy("date").parquet(path)
@@ -148,6 +141,15 @@ def user_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's countries over all deliveries, with the batches between which each held; a written table."""
+    start = dimensions.country_history(read_table(spark, data_dir, "dim_user"))
+    delivered = cleaning.clean_events(_raw(spark, data_dir), keep=("batch_id",))
+    path = f"{new_work_folder(spark, 'country-history')}/user_country_history"
+    dimensions.extend_country_history(start, delivered).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def rebuild_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension rebuilt from facts alone, as a written snapshot."""
     path = f"{new_work_folder(spark, 'rebuild-dim-user')}/dim_user"
@@ -219,13 +221,37 @@ def write_fact_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.partition_row_counts(spark, path)
 
 
+def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    names = ("fact_event", "dim_user", "dim_event_type", "staging_events")
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def run_sql_query(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY) -> DataFrame:
     """The caller's ``query`` over views of the star tables; by default daily active users."""
-    tables = {
-        name: read_table(spark, data_dir, name)
-        for name in ("fact_event", "dim_user", "dim_event_type", "staging_events")
-    }
-    return run_sql(spark, tables, query)
+    return run_sql(spark, _star(spark, data_dir), query)
+
+
+def run_query_file(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """All result rows of the SQL file at ``path`` over views of the star tables; by default the daily reports."""
+    return run_statements(spark, _star(spark, data_dir), read_sql_file(spark, path))
+
+
+# Personal data -------------------------------------------------------------
+
+#: The monitoring account, whose events are no one's activity.
+MONITORING_USER = 4242
+
+
+def erase_users(spark: SparkSession, data_dir: str, user_ids: tuple[int, ...] = (MONITORING_USER,)) -> DataFrame:
+    """Rows removed and left per table once the users are erased; the new files go to a fresh folder."""
+    tables = {name: [table_path(data_dir, name)] for name in personal_data.USER_TABLES}
+    return personal_data.erase_from_tables(spark, tables, user_ids, new_work_folder(spark, "erase-users"))
+
+
+def export_user_data(spark: SparkSession, data_dir: str, user_ids: tuple[int, ...] = (MONITORING_USER,)) -> DataFrame:
+    """Every stored row about the users, from all tables that hold any."""
+    tables = {name: read_table(spark, data_dir, name) for name in personal_data.USER_TABLES}
+    return personal_data.export_user_data(tables, user_ids)
 
 
 # Analyses ------------------------------------------------------------------
@@ -356,6 +382,26 @@ def funnel_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel_by_country(_fact(spark, data_dir))
 
 
+def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions rebuilt from pauses of more than 30 minutes in each user's activity."""
+    return sessions.sessionize(_fact(spark, data_dir))
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue of each weekly cohort of new users, week by week since they came."""
+    return cohorts.cohort_lifetime_value(_fact(spark, data_dir))
+
+
+def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's active users by whether they are new, stayed or came back, and how many left."""
+    return cohorts.user_growth_accounting(_fact(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who put something into the cart and haven't bought since."""
+    return funnels.abandoned_carts(_fact(spark, data_dir))
+
+
 def top_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active users of each date."""
     return activity.top_users_per_day(_fact(spark, data_dir))

@@ -68,6 +68,7 @@ TABLES = {
     "dim_user": DIM_USER,
     "dim_event_type": DIM_EVENT_TYPE,
     "fact_event": FACT_EVENT,
+    "web_event": FACT_EVENT,
 }
 
 # Column limits of the star tables: longest text and the bound on amounts.

@@ -9,7 +9,7 @@ import re
 
 import duckdb
 
-STAR_TABLES = ("event_log", "fact_event", "dim_user", "dim_event_type", "staging_events")
+STAR_TABLES = ("event_log", "fact_event", "dim_user", "dim_event_type", "staging_events", "web_event")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
