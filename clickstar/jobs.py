@@ -52,6 +52,11 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_delivery(warehouse, _raw(spark, data_dir), "event_log")
 
 
+def load_csv_delivery(spark: SparkSession, data_dir: str, delivery: str) -> DataFrame:
+    """Load the CSV files in folder ``delivery`` into a copy of the star; the appended facts."""
+    return loads.load_csv_delivery(_warehouse(spark, data_dir, "load-csv"), delivery)
+
+
 def load_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every delivery of ``event_log`` in batch order; the final user dimension."""
     warehouse = _warehouse(spark, data_dir, "load-all-batches")

@@ -82,6 +82,30 @@ def kept_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parsed.select(F.inline(F.when(F.col("_reason").isNull(), F.array(row))))
 
 
+def sorted_rows(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row of a ``parse_raw`` result with its ``outcome``, so that one write can keep both kinds.
+
+    A ``staged`` row has the typed staging columns; a ``rejected`` one has its raw ``columns``
+    as ``raw`` and its ``reason``. The other columns are null.
+    """
+    kept = F.col("_reason").isNull()
+    typed = {
+        "event_id": F.col("event_id").cast("bigint"),
+        "user_id": F.col("_user"),
+        "session_id": F.col("session_id"),
+        "event_type": F.col("event_type"),
+        "event_timestamp": F.col("_ts"),
+        "country": F.col("country"),
+        "value": F.col("_amount").try_cast("decimal(10,2)"),
+    }
+    return parsed.select(
+        *(F.when(kept, column).alias(name) for name, column in typed.items()),
+        F.when(~kept, F.struct(*columns)).alias("raw"),
+        F.col("_reason").alias("reason"),
+        F.when(kept, "staged").otherwise("rejected").alias("outcome"),
+    )
+
+
 def rejected_rows(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The raw ``columns`` of a ``parse_raw`` result's dropped rows, with their reason.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def erase_users(spark: SparkSession, paths: Sequence[str], user_ids: Iterable[in
     table = spark.read.parquet(*paths)
     theirs = _are_theirs(table, user_ids)
     # Spark writes the same path with one slash or three after the scheme.
-    files = {re.sub("^([a-z0-9]+):/+", "\\1:/", path): path for path in table.inputFiles()}
+    files = {re.sub("^([a-z0-9]+):/+", "\\1:/", path): unquote(path) for path in table.inputFiles()}
     found = table.where(theirs).select(F.regexp_replace("_metadata.file_path", "^([a-z0-9]+):/+", "$1:/")).distinct()
     holding = {files.pop(row[0]) for row in found.collect()}
     if not holding:

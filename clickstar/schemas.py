@@ -20,6 +20,9 @@ EVENT_LOG = T.StructType(
     ]
 )
 
+# The columns of a delivered CSV file.
+DELIVERED_EVENT = T.StructType(EVENT_LOG.fields[:7])
+
 # Cleaned, typed rows as they land in the keyless staging table.
 STAGING_EVENTS = T.StructType(
     [

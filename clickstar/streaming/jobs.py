@@ -60,8 +60,7 @@ def stream_load_star(stream: DataFrame, warehouse: StarWarehouse, checkpoint: st
         warehouse.load(batch, f"{prefix()}{epoch_id:012d}")
 
     _run(stream.writeStream.foreachBatch(load), checkpoint)
-    loaded = [i for i in warehouse.committed_ids() if i.startswith(prefix())]
-    return warehouse.loaded_facts(loaded)
+    return warehouse.loaded_facts(prefix())
 
 
 def stream_daily_active_users(stream: DataFrame, checkpoint: str, output: str) -> DataFrame:
