@@ -26,6 +26,17 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def set_apart(df: DataFrame, used: list[str]) -> DataFrame:
+    """The ``used`` columns, and all others in one struct ``others``, where their names can't clash with new columns."""
+    others = [F.col(f"`{name}`") for name in df.columns if name not in used]
+    return df.select(*used, F.struct(F.lit(True).alias("set_apart"), *others).alias("others"))
+
+
+def put_back(columns: list[str], used: list[str]) -> list[Column]:
+    """Selects ``columns`` again after ``set_apart`` with the same ``used`` ones."""
+    return [F.col(name) if name in used else F.col("others")[name].alias(name) for name in columns]
+
+
 #: Dictionaries that Python workers fill while they run tasks of one stage.
 KEPT_WITHIN_STAGE: list[dict] = []
 _last_stage: list[int | None] = [None]

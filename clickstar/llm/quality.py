@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import slices, utf8
+from clickstar.llm.common import put_back, set_apart, slices, utf8
 from clickstar.sources.tables import read_table
 
 #: Labelled documents to learn from.
@@ -149,20 +149,22 @@ def score_quality(documents: DataFrame, model: QualityModel, site: tuple[str, st
     site_share is the shrunken share of good documents on the document's path, without the
     document itself. quality_score combines it with the text's evidence; a document is kept
     from one half on. A null text is judged as an empty one, and null hosts or paths form a
-    site of their own. Repeated rows count as several documents.
+    site of their own. Repeated rows count as several documents. Columns that already have one
+    of the four names are replaced.
     """
     host, path = site
     shares = site_shares(_with_evidence(documents.select("text", host, path), model), site)
     shares = shares.select(*[F.col(c).alias(f"site_{c}") for c in shares.columns])
-    own = F.col(EVIDENCE)
-    weighed = _with_evidence(documents, model).join(
+    own, used = F.col(EVIDENCE), list(dict.fromkeys(["text", host, path]))
+    weighed = _with_evidence(set_apart(documents, used), model).join(
         shares, (F.coalesce(host, F.lit("")) == F.col("site_host")) & (F.coalesce(path, F.lit("")) == F.col("site_path")), "left"
     )
     others = (F.col("site_good") - own + F.col("site_weight") * F.col("site_host_share")) / (F.col("site_n") - 1 + F.col("site_weight"))
     share = F.greatest(F.lit(SMALLEST_CHANCE), F.least(F.lit(1 - SMALLEST_CHANCE), others))
     odds = _log_odds(own) + _log_odds(share) - _log_odds(F.col("site_total"))
+    kept = [name for name in documents.columns if name not in (EVIDENCE, "site_share", "quality_score", "quality_kept")]
     return weighed.withColumns({"site_share": share, "quality_score": 1 / (1 + F.exp(-odds))}).select(
-        *documents.columns, EVIDENCE, "site_share", "quality_score", (F.col("quality_score") >= 0.5).alias("quality_kept")
+        *put_back(kept, used), EVIDENCE, "site_share", "quality_score", (F.col("quality_score") >= 0.5).alias("quality_kept")
     )
 
 

@@ -151,11 +151,18 @@ def _repeats_among(runs: list[bytes], window: int) -> np.ndarray:
     _, number, counts = np.unique(hashes[at], return_inverse=True, return_counts=True)
     at = at[counts[number] > 1]
     texts = [b" ".join(words[i : i + window]) for i in at.tolist()]
+    if not texts:
+        return np.zeros((0, 3), np.int64)
     order = sorted(range(len(texts)), key=texts.__getitem__)
-    repeated = np.sort(at[[b for a, b in zip(order, order[1:]) if texts[a] == texts[b]]]) if len(texts) else at
+    begins = np.array([True, *(texts[a] != texts[b] for a, b in zip(order, order[1:]))])
+    at = at[order]
+    shift = first - np.cumsum(sizes) + sizes
+    document, place = ids[owner[at]], at + shift[owner[at]]
+    earliest = np.flatnonzero(begins)[np.cumsum(begins) - 1]
+    # Rows that repeat a document have its windows at the same places, and keep them like it.
+    repeated = np.sort(at[(document != document[earliest]) | (place != place[earliest])])
     if not len(repeated):
         return np.zeros((0, 3), np.int64)
-    shift = first - np.cumsum(sizes) + sizes
     rows = owner[repeated]
     return _joined(ids[rows], repeated + shift[rows], repeated + shift[rows] + 1)
 
@@ -188,17 +195,19 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             start = runs.first - runs.begin[runs.document]
             end = runs.last - runs.begin[runs.document]
             bucket = runs.key % buckets
+            # A repeated row holds the same words at the same place; it repeats nothing earlier.
+            later = copy & ((ids != ids[first_of]) | (start != start[first_of]))
             order = np.flatnonzero(~copy)[np.argsort(bucket[~copy], kind="stable")]
             edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
             groups = [order[a:b] for a, b in zip(edges, edges[1:])]
             sent_to = [int(bucket[group[0]]) for group in groups]
             blobs = [_pack_runs(ids[group], start[group], [packed[i] for i in group.tolist()]) for group in groups]
             known = [None] * len(groups)
-            if copy.any():
+            if later.any():
                 # Known repeats only pass through, by way of any bucket.
                 sent_to.append(int(ids[0]) % buckets)
                 blobs.append(None)
-                known.append(_joined(ids[copy], start[copy], end[copy]).astype("<i8").tobytes())
+                known.append(_joined(ids[later], start[later], end[later]).astype("<i8").tobytes())
             columns = [pa.array(sent_to, pa.int32()), pa.array(blobs, pa.binary()), pa.array(known, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["bucket", "runs", "known"])
 
@@ -230,11 +239,15 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     Adds n_words, n_removed and kept_text: the words outside all repeated windows, joined by
     one space. A word is what lies between ASCII white space. A text of fewer than
     ``window`` words keeps them all; a null or empty one has none. Of documents with equal
-    texts the one with the smallest doc_id keeps its words. doc_id must be unique; rows
-    without one keep all their words.
+    texts the one with the smallest doc_id keeps its words. Rows that repeat a document, with
+    its doc_id and text, keep the same words as it; a doc_id must not stand for different
+    texts. Rows without a doc_id keep all their words. Columns that already have one of the
+    three names are replaced.
     """
-    spans = repeated_windows(documents, window).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("_repeats"))
-    spans = spans.withColumnRenamed("doc_id", "_repeats_of")
+    # Longer than any column's name, so it can't clash with one.
+    repeats = f"{max(documents.columns, key=len)}_repeats"
+    spans = repeated_windows(documents, window).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias(repeats))
+    spans = spans.withColumnRenamed("doc_id", f"{repeats}_of")
     added = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_text": F.lit("").cast("string")}
 
     def squeeze(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +259,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in slices(batches, limit=SLICE_BYTES):
             texts = [None if text is None else zstandard.decompress(text) for text in batch.column("text").to_pylist()]
             totals, removed, kept = [], [], []
-            for text, spans in zip(texts, batch.column("_repeats").to_pylist()):
+            for text, spans in zip(texts, batch.column(repeats).to_pylist()):
                 words = (text or b"").split()
                 totals.append(len(words))
                 end, left = 0, []
@@ -256,7 +269,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 left += words[end:]
                 removed.append(len(words) - len(left))
                 kept.append(b" ".join(left))
-            columns = {name: batch.column(name) for name in batch.schema.names if name != "_repeats"}
+            columns = {name: batch.column(name) for name in batch.schema.names if name != repeats}
             columns["text"] = pa.array(texts, pa.binary()).cast(pa.string())
             columns |= {"n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
             columns["kept_text"] = pa.array(kept, pa.binary()).cast(pa.string())
@@ -264,7 +277,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     # Texts travel compressed to where their repeats are.
     small = documents.mapInArrow(squeeze, documents.withColumn("text", F.col("text").cast("binary")).schema)
-    joined = small.join(spans, F.col("doc_id") == F.col("_repeats_of"), "left").drop("_repeats_of")
+    joined = small.join(spans, F.col("doc_id") == F.col(f"{repeats}_of"), "left").drop(f"{repeats}_of")
     return joined.mapInArrow(cut, documents.withColumns(added).schema)
 
 

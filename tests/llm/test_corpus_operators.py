@@ -236,6 +236,48 @@ def test_operators_take_empty_tables(docs, benchmark, spark, tmp_path):
     assert [df.count() for df in [*results, token_files.read_token_files(spark, str(tmp_path / "files"))]] == [0] * 9
 
 
+def test_repeated_rows_keep_the_words_of_their_document(spark):
+    rows = [(1, PROSE[0], 1), (1, PROSE[0], 2), (2, PROSE[0] + " more", 3), (2, PROSE[0] + " more", 4)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, _repeats int").repartition(4, "_repeats")
+    kept = {r._repeats: r.kept_text for r in substrings.remove_repeats(table).collect()}
+    assert kept == {1: PROSE[0], 2: PROSE[0], 3: "more", 4: "more"}
+    together = {r._repeats: r.kept_text for r in substrings.remove_repeats(table.coalesce(1)).collect()}
+    assert together == kept
+
+
+def test_columns_with_the_names_of_quality_scores_are_replaced(spark):
+    table = spark.createDataFrame([(1, PROSE[0], "s", "en", 7, 8, 9)], "doc_id bigint, text string, source string, lang string, site_n int, quality_kept int, site_share int")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int")
+    (row,) = quality.score_quality(table, quality.learn_quality(table, labels)).collect()
+    assert (row.site_n, type(row.quality_kept), type(row.site_share)) == (7, bool, float)
+
+
+#: Made-up documents: prose, a copy in capitals, one that quotes another at length, one that quotes the benchmark, odd rows.
+LONG = [" ".join(draw.choices(WORDS, k=150)) for _ in range(4)]
+STAGED = [
+    (1, LONG[0]), (2, LONG[0].upper()), (3, LONG[1]), (4, LONG[2] + " " + " ".join(LONG[1].split()[:60])), (5, LONG[3]), (6, None), (7, ""),
+]
+
+
+def test_each_pipeline_stage_removes_what_it_is_for(spark, sf0001, tmp_path):
+    extra = "n_chars bigint, kept_text int, quality_kept string, site_n string"
+    docs = spark.createDataFrame([(i, t, "s", "en", len(t or ""), i, "a", "b") for i, t in STAGED], f"doc_id bigint, text string, source string, lang string, {extra}")
+    spark.createDataFrame([("x", LONG[3])], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    stages, kept = dict(corpus_pipeline.STAGES), {}
+    for name in ("quality", "near duplicates", "repeated passages", "benchmark"):
+        docs = stages[name](spark, docs, str(tmp_path)).cache()
+        kept[name] = {r.doc_id: r for r in docs.collect()}
+    assert all(set(rows) <= {i for i, _ in STAGED} for rows in kept.values())
+    assert set(kept["quality"]) - set(kept["near duplicates"]) == {2, 7}
+    cut = kept["repeated passages"][4]
+    assert (cut.text, cut.n_chars, cut.kept_text, cut.quality_kept, cut.site_n) == (LONG[2], len(LONG[2]), 4, "a", "b")
+    assert set(kept["repeated passages"]) - set(kept["benchmark"]) == {5}
+    packed = stages["packing"](spark, docs, str(tmp_path))
+    assert {r.doc_id for r in packed.collect()} == {1, 3, 4, 6}
+    assert stages["packing"](spark, docs.where("false"), str(tmp_path)).count() == 0
+
+
 def test_pipeline_packs_what_each_stage_keeps(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert 100 < packed.select("doc_id").distinct().count() < 200
