@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import written
+from clickstar.llm.common import put_back, set_apart, written
 from clickstar.llm.decontamination import without_contaminated
 from clickstar.llm.packing import pack_documents
 from clickstar.llm.quality import learn_quality, score_quality
@@ -23,7 +23,8 @@ from clickstar.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = learn_quality(docs, read_table(spark, folder, "labels"))
-    return score_quality(docs, model).where("quality_kept").select(*docs.columns)
+    used = ["doc_id", "text", "source", "lang"]
+    return score_quality(set_apart(docs, used), model).where("quality_kept").select(*put_back(docs.columns, used))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,13 +35,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occurred earlier; a document that was nothing else stays with an empty text."""
-    cut = remove_repeats(docs.select("doc_id", "text", *[c for c in docs.columns if c not in ("doc_id", "text")]))
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    changed = cut.withColumn("text", text)
+    used = ["doc_id", "text"]
+    cut, was_cut = remove_repeats(set_apart(docs, used)), F.col("n_removed") > 0
+    text = F.when(was_cut, F.col("kept_text")).otherwise(F.col("text"))
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        changed = changed.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+        n_chars = F.when(was_cut, F.length("kept_text")).otherwise(F.col("others.n_chars"))
+        changed["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    columns = zip(docs.columns, put_back(docs.columns, used))
+    return cut.select(*(changed.get(name, column).alias(name) for name, column in columns))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
