@@ -27,8 +27,9 @@ def refresh_daily_active_users(fact: DataFrame, delivery: DataFrame, path: str)
     same delivery gives the same table.
     """
     incoming = delivery.select("user_id", F.to_date("event_timestamp").alias("date"))
-    touched = incoming.select("date").distinct()
-    old = fact.join(touched, "date", "left_semi").select("user_id", "date")
+    # A list of dates, one per day at most, lets the scan skip the files of all others.
+    touched = [row.date for row in incoming.select("date").distinct().collect()]
+    old = fact.where(F.col("date").isin(touched)).select("user_id", "date")
     restated = (
         old.unionByName(incoming)
         .groupBy("date")
