@@ -166,4 +166,6 @@ def compare_edited(documents: DataFrame) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, and how alike each is to an edited copy and to its neighbour."""
     compared = compare_edited(read_table(spark, folder, "documents"))
-    return compared.withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited")
+    return compared.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )

@@ -177,4 +177,6 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, e
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into windows of 2,048 tokens, with a checksum for each piece."""
     packed = pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
-    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

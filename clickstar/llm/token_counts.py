@@ -192,4 +192,5 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and whether it exceeds a 1,024-token context."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     counted = count_tokens(read_table(spark, folder, "documents"), tokenizer)
-    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "fitting_chars")
