@@ -36,30 +36,29 @@ def dau_by_country(fact: DataFrame) -> DataFrame:
     return fact.groupBy("date", "country").agg(F.countDistinct("user_id").alias("dau"))
 
 
-def trailing_active_users(fact: DataFrame, days: int, name: str) -> DataFrame:
-    """Distinct users active in the ``days`` days ending on each date that has rows.
+def _daily_and_trailing_users(fact: DataFrame, days: int) -> DataFrame:
+    """``date``, ``dau`` and ``trailing``, the distinct users of the ``days`` days up to each date that has rows.
 
     Each user-day covers the dates from itself up to the day before the user's next
     active day, capped at ``days - 1`` days ahead, so no (user, date) pair is emitted
-    twice and no deduplication is needed after the expansion.
+    twice and one scan gives both counts. Null users cover only their own dates and
+    are not counted.
     """
-    active = fact.where(F.col("user_id").isNotNull()).select("user_id", "date").distinct()
-    by_user = Window.partitionBy("user_id").orderBy("date")
-    spans = active.select(
-        "date",
-        F.least(
-            F.date_add("date", days - 1),
-            F.coalesce(F.date_sub(F.lead("date").over(by_user), 1), F.date_add("date", days - 1)),
-        ).alias("last_covered"),
-    )
-    covered = spans.select(F.explode(F.sequence("date", "last_covered")).alias("date"))
-    counts = covered.groupBy("date").agg(F.count(F.lit(1)).alias(name))
-    dates = fact.select("date").distinct()
-    return (
-        dates.join(counts, "date", "left")
-        .select("date", F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name))
-        .orderBy("date")
+    longest = F.date_add("date", days - 1)
+    following = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
+    last = F.when(F.col("user_id").isNull(), F.col("date")).otherwise(F.least(longest, F.date_sub(following, 1)))
+    spans = user_days(fact).select("user_id", F.col("date").alias("active"), last.alias("last"))
+    covered = spans.select("user_id", "active", F.explode(F.sequence("active", "last")).alias("date"))
+    own = F.col("active") == F.col("date")
+    counts = covered.groupBy("date").agg(
+        F.count(F.when(own, F.col("user_id"))).alias("dau"), F.count("user_id").alias("trailing"), F.bool_or(own).alias("has_rows")
     )
+    return counts.where("has_rows").drop("has_rows")
+
+
+def trailing_active_users(fact: DataFrame, days: int, name: str) -> DataFrame:
+    """Distinct users active in the ``days`` days ending on each date that has rows."""
+    return _daily_and_trailing_users(fact, days).select("date", F.col("trailing").alias(name)).orderBy("date")
 
 
 def weekly_active_users(fact: DataFrame) -> DataFrame:
@@ -74,15 +73,9 @@ def monthly_active_users(fact: DataFrame) -> DataFrame:
 
 def dau_mau_ratio(fact: DataFrame) -> DataFrame:
     """Daily stickiness: ``dau / mau`` as an unrounded fraction."""
-    dau = daily_active_users(fact)
-    mau = monthly_active_users(fact)
-    joined = dau.join(mau, "date")
-    return joined.select(
-        "date",
-        "dau",
-        "mau",
-        (F.col("dau") / F.nullif(F.col("mau"), F.lit(0))).cast("double").alias("stickiness"),
-    ).orderBy("date")
+    counts = _daily_and_trailing_users(fact, 30).withColumnRenamed("trailing", "mau")
+    stickiness = F.col("dau") / F.nullif(F.col("mau"), F.lit(0))
+    return counts.select("date", "dau", "mau", stickiness.cast("double").alias("stickiness")).orderBy("date")
 
 
 def new_vs_returning_users(fact: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.sources.tables import written
 
 
 def _key_report(df: DataFrame, table: str, column: str) -> DataFrame:
@@ -65,51 +66,38 @@ def find_orphan_facts(fact: DataFrame, dim_user: DataFrame, dim_event_type: Data
 _VERSION_COLUMNS = ["user_id", "event_type", "session_id", "event_ts", "country", "value"]
 
 
+def _repeated_events(fact: DataFrame) -> DataFrame:
+    """Non-null event ids of several rows, with their number of ``copies`` and first and last key.
+
+    Reads two columns and is written, so that what follows can be planned by its true size:
+    few repeats are broadcast, and the wide fact rows then stay where they are.
+    """
+    ids = fact.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("event_key").alias("first_key"), F.max("event_key").alias("last_key")
+    )
+    return written(ids.where(F.col("copies") > 1), "repeated-events")
+
+
 def duplicate_events_report(fact: DataFrame) -> DataFrame:
     """Client event ids held by several fact rows, how many copies and how many differ.
 
-    Rows are first grouped per (event_id, version), where grouping treats nulls as
-    equal; counting those groups per id gives the versions without a distinct
-    aggregate, and partial aggregation absorbs ids with very many copies.
+    Only rows of repeated ids are grouped per (event_id, version), where grouping treats
+    nulls as equal; partial aggregation absorbs ids with very many copies.
     """
-    per_version = (
-        fact.where(F.col("event_id").isNotNull())
-        .groupBy("event_id", *_VERSION_COLUMNS)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("event_key").alias("first_key"),
-            F.max("event_key").alias("last_key"),
-        )
-    )
-    per_id = per_version.groupBy("event_id").agg(
-        F.sum("copies").cast("bigint").alias("copies"),
-        F.count(F.lit(1)).alias("versions"),
-        F.min("first_key").alias("first_key"),
-        F.max("last_key").alias("last_key"),
-    )
-    return per_id.where(F.col("copies") > 1)
+    repeated = _repeated_events(fact)
+    held = fact.select("event_id", *_VERSION_COLUMNS).join(repeated, "event_id", "left_semi")
+    versions = held.distinct().groupBy("event_id").agg(F.count(F.lit(1)).alias("versions"))
+    return repeated.join(versions, "event_id").select("event_id", "copies", "versions", "first_key", "last_key")
 
 
 def dedupe_fact_events(fact: DataFrame) -> DataFrame:
     """``fact`` with one row per non-null event id: the copy with the smallest event key.
 
-    Rows with a null event id all stay. The smallest row per id is found with a
-    ``min`` over a struct led by the key, which aggregates map-side, so an id with
-    very many copies never gathers in one task.
+    Rows with a null event id all stay. Event keys must be unique.
     """
-    columns = fact.columns
-    rest = [c for c in columns if c != "event_key"]
-    keyed = fact.where(F.col("event_id").isNotNull())
-    first = keyed.groupBy("event_id").agg(
-        F.min(F.struct("event_key", *[c for c in rest if c != "event_id"])).alias("_row")
-    )
-    kept = first.select(
-        *[
-            F.col("event_id") if c == "event_id" else F.col(f"_row.{c}").alias(c)
-            for c in columns
-        ]
-    )
-    return kept.unionByName(fact.where(F.col("event_id").isNull()).select(*columns))
+    first = _repeated_events(fact).select("event_id", "first_key")
+    marked = fact.join(first, "event_id", "left")
+    return marked.where("first_key is null or event_key = first_key").select(*fact.columns)
 
 
 def cross_user_sessions(fact: DataFrame) -> DataFrame:

@@ -114,3 +114,12 @@ def test_sketch_retention_close_to_exact(spark, data_root):
         e = exact[r.day0]
         assert abs(r.cohort_estimate - e.cohort_size) <= 0.05 * e.cohort_size
         assert abs(r.retained_estimate - e.retained_after_7d) <= 0.05 * e.cohort_size + 1
+
+
+def test_one_session_of_very_many_users_is_one_component(spark):
+    # Made-up links: one session shared by 5,000 users, a chain of 40 users, and one user alone.
+    rows = [("hub", user) for user in range(1000, 6000)] + [("own", 7)]
+    rows += [(f"s{i}", user) for i in range(39) for user in (100 + i, 101 + i)]
+    f = spark.createDataFrame(rows, "session_id string, user_id bigint")
+    sizes = {(r.component_id, r.component_size) for r in graph.user_session_components(f).collect()}
+    assert sizes == {(1000, 5000), (100, 40), (7, 1)}

@@ -99,3 +99,13 @@ def test_date_filters_prune_warehouse_fact_partitions(spark):
     plan = formatted_plan(one_day)
     assert re.search(r"PartitionFilters: \[[^\]]*date", plan)
     assert one_day.count() == 3
+
+
+@pytest.mark.parametrize("name", ["dau_mau_ratio", "weekly_active_users", "monthly_active_users"])
+def test_trailing_counts_scan_the_facts_once(spark, sf0001, name):
+    assert len(re.findall(r"ReadSchema", formatted_plan(getattr(jobs, name)(spark, sf0001)))) == 1
+
+
+def test_few_repeated_events_leave_fact_rows_where_they_are(spark, sf0001):
+    plan = formatted_plan(jobs.dedupe_fact_events(spark, sf0001))
+    assert "BroadcastHashJoin" in plan and "Arguments: hashpartitioning" not in plan

@@ -63,3 +63,13 @@ def test_domains_and_quarantine_reasons(spark):
         (7, "country", "too_long"),
         (7, "value", "bad_value"),
     }
+
+
+def test_repeated_events_keep_their_first_row(spark):
+    # Made-up facts: one id with very many equal copies, one with two versions, single and null ids.
+    rows = [fact_row(key, 5, 1, 1) for key in range(100, 400)]
+    rows += [fact_row(7, 6, 1, 1), fact_row(3, 6, 2, None, None), fact_row(1, 8, 1, 1), fact_row(2, None, 1, 1), fact_row(4, None, 1, 1)]
+    fact = spark.createDataFrame(rows, FACT_EVENT)
+    assert sorted(r.event_key for r in quality.dedupe_fact_events(fact).collect()) == [1, 2, 3, 4, 100]
+    assert {tuple(r) for r in quality.duplicate_events_report(fact).collect()} == {(5, 300, 1, 100, 399), (6, 2, 2, 3, 7)}
+    assert quality.dedupe_fact_events(fact.where("event_key < 5")).count() == 4
