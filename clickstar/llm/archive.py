@@ -13,9 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import written
 from clickstar.session import new_work_folder
-from clickstar.sources.tables import read_table
+from clickstar.sources.tables import read_table, written
 
 RECORDS = "page_id bigint, url string, header string, payload_key string"
 PAYLOADS = "payload_key string, payload binary"

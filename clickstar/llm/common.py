@@ -13,19 +13,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstar.session import new_work_folder
-
 SLICE_BYTES = 8 << 20
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so a lost executor never repeats its work."""
-    spark = df.sparkSession
-    path = new_work_folder(spark, job)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def set_apart(df: DataFrame, used: list[str]) -> DataFrame:
     """The ``used`` columns, and all others in one struct ``others``, where their names can't clash with new columns."""
     others = [F.col(f"`{name}`") for name in df.columns if name not in used]

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import slices, utf8, written
-from clickstar.sources.tables import read_table
+from clickstar.llm.common import slices, utf8
+from clickstar.sources.tables import read_table, written
 
 WINDOW = 13
 #: Benchmark text searched at a time; its search keys take some hundred times as much memory.

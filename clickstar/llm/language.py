@@ -15,10 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import slices
+from clickstar.llm.common import slices, top_rows
 from clickstar.sources.tables import read_table
 
 ORDERS = range(1, 5)
@@ -83,10 +83,11 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, landmarks: int = LANDMARKS) -> LanguageModel:
-    """Fit the classifier on up to ``texts_per_language`` texts of each non-null ``lang``.
+    """Fit the classifier on up to ``texts_per_language`` different texts of each non-null ``lang``.
 
     The texts are those with the smallest hash, so any size of table gives an even sample.
-    Only the n-gram slots of that sample reach the driver, as one bit each.
+    Hashes alone are ranked; then only the chosen texts are moved, one copy of each. Only
+    the n-gram slots of that sample reach the driver, as one bit each.
     """
 
     def as_bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,16 +97,17 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
                 bits = np.zeros(1 << SLOT_BITS, bool)
                 bits[ngram_slots(text)] = True
                 packed.append(np.packbits(bits).tobytes())
-            yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "place": batch.column("place"), "bits": packed})
+            yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "rank": batch.column("rank"), "bits": packed})
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    hashed = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    chosen = top_rows(hashed.select("lang", "hash").distinct(), ["lang"], [F.col("hash")], texts_per_language)
     rows = (
-        labelled.where("lang is not null and text is not null")
-        .select("lang", "text")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= texts_per_language)
-        .mapInArrow(as_bits, "lang string, place int, bits binary")
-        .orderBy("place", "lang")
+        # At most `texts_per_language` hashes of each language.
+        hashed.join(F.broadcast(chosen), ["lang", "hash"])
+        .groupBy("lang", "rank")
+        .agg(F.min("text").alias("text"))
+        .mapInArrow(as_bits, "lang string, rank int, bits binary")
+        .orderBy("rank", "lang")
         .collect()
     )
     languages = sorted({row.lang for row in rows})

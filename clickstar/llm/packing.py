@@ -17,9 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import slices, written
+from clickstar.llm.common import slices
 from clickstar.llm.tokens import default_tokenizer, word_tokenizer
-from clickstar.sources.tables import read_table
+from clickstar.sources.tables import read_table, written
 
 WINDOW = 2048
 END_ID = 1

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.llm.common import put_back, set_apart, slices, utf8
-from clickstar.sources.tables import read_table
+from clickstar.sources.tables import read_table, written
 
 #: Labelled documents to learn from.
 LEARN_ROWS = 20_000
@@ -93,16 +93,15 @@ def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = LEARN_ROW
     return QualityModel(weights)
 
 
-def _with_evidence(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``documents`` with the chance that its text alone gives each of them."""
-    schema = documents.withColumn(EVIDENCE, F.lit(0.5)).schema
+def weigh_texts(documents: DataFrame, model: QualityModel, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of ``documents``, and in quality_evidence the chance that its text alone gives each of them."""
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             chances = pa.array(model.chances(utf8(batch)), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, chances], [*batch.schema.names, EVIDENCE])
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, chances], [*kept, EVIDENCE])
 
-    return documents.mapInArrow(weigh, schema)
+    return documents.mapInArrow(weigh, documents.select(*kept).withColumn(EVIDENCE, F.lit(0.5)).schema)
 
 
 def _strength(groups: DataFrame, share: str, parent: str) -> float:
@@ -128,9 +127,9 @@ def site_shares(evidence: DataFrame, site: tuple[str, str] = SITE) -> DataFrame:
     """For each host and path the sums that its documents' scores need."""
     host, path = site
     named = evidence.select(F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"), EVIDENCE)
-    paths = named.groupBy("host", "path").agg(
+    paths = written(named.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("n"), F.sum(EVIDENCE).alias("good"), F.coalesce(F.var_samp(EVIDENCE), F.lit(0.0)).alias("spread")
-    ).persist()
+    ), "quality-sites")
     total = paths.agg(F.sum("good") / F.sum("n")).first()[0]
     total = 0.5 if total is None else total
     hosts = paths.groupBy("host").agg(
@@ -143,34 +142,45 @@ def site_shares(evidence: DataFrame, site: tuple[str, str] = SITE) -> DataFrame:
     return paths_of.select("host", "path", "n", "good", "host_share", F.lit(path_weight).alias("weight"), F.lit(total).alias("total"))
 
 
-def score_quality(documents: DataFrame, model: QualityModel, site: tuple[str, str] = SITE) -> DataFrame:
-    """``documents`` with all their columns and quality_evidence, site_share, quality_score and quality_kept.
+def add_site_evidence(weighed: DataFrame, site: tuple[str, str] = SITE) -> DataFrame:
+    """``weighed`` rows with site_share, quality_score and quality_kept, from their quality_evidence and site.
 
     site_share is the shrunken share of good documents on the document's path, without the
     document itself. quality_score combines it with the text's evidence; a document is kept
-    from one half on. A null text is judged as an empty one, and null hosts or paths form a
-    site of their own. Repeated rows count as several documents. Columns that already have one
-    of the four names are replaced.
+    from one half on. ``weighed`` is read twice, so it should be a written table.
     """
     host, path = site
-    shares = site_shares(_with_evidence(documents.select("text", host, path), model), site)
+    shares = site_shares(weighed, site)
     shares = shares.select(*[F.col(c).alias(f"site_{c}") for c in shares.columns])
-    own, used = F.col(EVIDENCE), list(dict.fromkeys(["text", host, path]))
-    weighed = _with_evidence(set_apart(documents, used), model).join(
+    joined = weighed.join(
         shares, (F.coalesce(host, F.lit("")) == F.col("site_host")) & (F.coalesce(path, F.lit("")) == F.col("site_path")), "left"
     )
+    own = F.col(EVIDENCE)
     others = (F.col("site_good") - own + F.col("site_weight") * F.col("site_host_share")) / (F.col("site_n") - 1 + F.col("site_weight"))
     share = F.greatest(F.lit(SMALLEST_CHANCE), F.least(F.lit(1 - SMALLEST_CHANCE), others))
-    odds = _log_odds(own) + _log_odds(share) - _log_odds(F.col("site_total"))
-    kept = [name for name in documents.columns if name not in (EVIDENCE, "site_share", "quality_score", "quality_kept")]
-    return weighed.withColumns({"site_share": share, "quality_score": 1 / (1 + F.exp(-odds))}).select(
-        *put_back(kept, used), EVIDENCE, "site_share", "quality_score", (F.col("quality_score") >= 0.5).alias("quality_kept")
-    )
+    score = 1 / (1 + F.exp(_log_odds(F.col("site_total")) - _log_odds(own) - _log_odds(share)))
+    scored = joined.select(*weighed.columns, share.alias("site_share"), score.alias("quality_score"))
+    return scored.withColumn("quality_kept", F.col("quality_score") >= 0.5)
+
+
+def score_quality(documents: DataFrame, model: QualityModel, site: tuple[str, str] = SITE) -> DataFrame:
+    """``documents`` with all their columns and quality_evidence, site_share, quality_score and quality_kept.
+
+    ``add_site_evidence`` says what they hold. A null text is judged as an empty one, and
+    null hosts or paths form a site of their own. Repeated rows count as several documents.
+    Columns that already have one of the four names are replaced.
+    """
+    used, added = list(dict.fromkeys(["text", *site])), [EVIDENCE, "site_share", "quality_score", "quality_kept"]
+    weighed = written(weigh_texts(set_apart(documents, used), model, [*used, "others"]), "quality-evidence")
+    kept = [name for name in documents.columns if name not in added]
+    return add_site_evidence(weighed, site).select(*put_back(kept, used), *added)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, and whether it is good enough to train on."""
     documents = read_table(spark, folder, "documents")
     model = learn_quality(documents, read_table(spark, folder, "labels"))
-    scored = score_quality(documents.select("doc_id", "text", *SITE), model)
-    return scored.select("doc_id", EVIDENCE, "site_share", F.col("quality_score").alias("score"), F.col("quality_kept").alias("kept"))
+    weighed = written(weigh_texts(documents.select("doc_id", "text", *SITE), model, ["doc_id", *SITE]), "quality-evidence")
+    return add_site_evidence(weighed).select(
+        "doc_id", EVIDENCE, "site_share", F.col("quality_score").alias("score"), F.col("quality_kept").alias("kept")
+    )

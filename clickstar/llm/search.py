@@ -22,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import SLICE_BYTES, slices, top_rows, written
+from clickstar.llm.common import SLICE_BYTES, slices, top_rows
 from clickstar.session import new_work_folder
-from clickstar.sources.tables import read_table
+from clickstar.sources.tables import read_table, written
 
 #: Upper-case letters become lower-case; what separates terms becomes a space.
 TO_TERMS = bytes(

@@ -4,8 +4,8 @@ A fingerprint's 64 bits are cut into 32 segments, and the number of set bits in
 point in a 32-dimensional grid. Changing one bit moves the point by one step, so the
 Manhattan distance of two points is never above the number of differing bits. Fingerprints
 within 3 bits are thus within 3 steps: of any bands of segments, all but 3 have equal
-counts. Points that agree in all but 3 bands share a grid cell; only those are compared bit
-by bit, so no link is lost.
+counts. Points that agree in all but 3 bands share a grid cell. Those within 3 steps of each
+other are compared bit by bit, so no link is lost.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from clickstar.llm.common import slices, utf8, whole_groups, written
-from clickstar.operators.graph import connected_components
-from clickstar.sources.tables import read_table
+from clickstar.llm.common import slices, utf8, whole_groups
+from clickstar.session import shared_folder
+from clickstar.sources.tables import read_table, written
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
@@ -69,6 +69,15 @@ def simhash_documents(documents: DataFrame, words_per_shingle: int = SHINGLE_WOR
     return documents.select("doc_id", "text").mapInArrow(fingerprint, "doc_id bigint, print bigint")
 
 
+def grid_points(prints: np.ndarray) -> np.ndarray:
+    """The points of fingerprints: each two-bit segment becomes 00, 01 or 11 for no, one or two set bits.
+
+    So the Manhattan distance of two points is the number of bits in which these codes differ.
+    """
+    low, high = prints & np.uint64(0x5555555555555555), prints >> np.uint64(1) & np.uint64(0x5555555555555555)
+    return low | high | (low & high) << np.uint64(1)
+
+
 def _grid_masks(bands: int, most_bits: int) -> list[np.uint64]:
     """For each choice of all but ``most_bits`` bands, the bits of their segments."""
     segments = [sum(3 << 2 * s for s in band.tolist()) for band in np.array_split(np.arange(SEGMENTS), bands)]
@@ -99,9 +108,11 @@ def _tree_links(cells: np.ndarray, prints: np.ndarray, most_bits: int) -> list[t
     root, links = np.arange(len(known)), []
     active, step = np.arange(len(cells)), 1
     active = active[active + 1 < last]
+    points = grid_points(prints)
     while len(active):
-        near = np.bitwise_count(prints[active] ^ prints[active + step]) <= most_bits
-        one, other = number[active[near]], number[active[near] + step]
+        near = active[np.bitwise_count(points[active] ^ points[active + step]) <= most_bits]
+        near = near[np.bitwise_count(prints[near] ^ prints[near + step]) <= most_bits]
+        one, other = number[near], number[near + step]
         apart = root[one] != root[other]
         for a, b in zip(one[apart].tolist(), other[apart].tolist()):
             top_a, top_b = a, b
@@ -134,11 +145,9 @@ def near_print_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch.column("print").to_numpy().view(np.uint64)
-            # Each two-bit field becomes the number of its set bits.
-            counts = own - (own >> np.uint64(1) & np.uint64(0x5555555555555555))
+            points = grid_points(batch.column("print").to_numpy().view(np.uint64))
             for mask, salt in zip(masks, salts):
-                yield pa.RecordBatch.from_pydict({"cell": ((counts & mask) ^ salt).view(np.int64), "print": batch.column("print")})
+                yield pa.RecordBatch.from_pydict({"cell": ((points & mask) ^ salt).view(np.int64), "print": batch.column("print")})
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
@@ -150,6 +159,33 @@ def near_print_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame
     return placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a bigint, b bigint")
 
 
+def _all_settled(links: DataFrame) -> bool:
+    """Whether each node hangs on one other, which hangs on none."""
+    split = links.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return split.isEmpty() and links.join(links.select(F.col("node").alias("component")), "component", "left_semi").isEmpty()
+
+
+def lowest_linked(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the lowest node that links (a, b) lead to, for all nodes but the lowest.
+
+    Every link runs from a node to a lower one. In turn, each node passes the lowest of its
+    neighbours to those above it, then to those below it, until all nodes of a component
+    hang on its lowest one. Each turn is checkpointed, and its joins read stored rows, so a
+    node with very many links can be split.
+    """
+    shared_folder(links.sparkSession)
+    links = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct().checkpoint()
+    while not _all_settled(links):
+        both = links.union(links.select("component", "node"))
+        lowest = both.groupBy("node").agg(F.min("component").alias("lowest")).select("node", F.least("node", "lowest").alias("lowest"))
+        above = links.select(F.col("component").alias("node"), F.col("node").alias("above")).join(lowest, "node")
+        raised = above.select(F.col("above").alias("node"), F.col("lowest").alias("component")).distinct().checkpoint()
+        lowest = raised.groupBy("node").agg(F.min("component").alias("lowest"))
+        below = raised.join(lowest, "node").where("component != lowest").select("component", "lowest")
+        links = lowest.union(below).toDF("node", "component").distinct().checkpoint()
+    return links
+
+
 def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """doc_id, print and component_id, the smallest doc_id that links of near fingerprints lead to.
 
@@ -157,12 +193,14 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = SHINGLE
     of its text but never names it.
     """
     printed = written(simhash_documents(documents, words_per_shingle), "simhash")
-    groups = printed.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(near_print_links(groups.select("print"), most_bits))
+    groups = written(printed.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-groups")
+    linked = lowest_linked(near_print_links(groups.select("print"), most_bits))
     joined = groups.join(linked, F.col("print") == F.col("node"), "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component")
     )
-    smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    joined = written(joined, "simhash-components")
+    # Stored, so that the component of very many fingerprints can be split in the next join.
+    smallest = written(joined.groupBy("component").agg(F.min("first_id").alias("component_id")), "simhash-names")
     named = joined.join(smallest, "component").select("print", "component_id")
     return printed.join(named, "print").select("doc_id", "print", "component_id")
 

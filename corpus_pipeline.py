@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import put_back, set_apart, written
+from clickstar.llm.common import put_back, set_apart
 from clickstar.llm.decontamination import without_contaminated
 from clickstar.llm.packing import pack_documents
 from clickstar.llm.quality import learn_quality, score_quality
 from clickstar.llm.simhash import near_duplicate_groups
 from clickstar.llm.substrings import remove_repeats
 from clickstar.llm.tokens import default_tokenizer
-from clickstar.sources.tables import read_table
+from clickstar.sources.tables import read_table, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

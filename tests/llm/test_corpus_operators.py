@@ -138,6 +138,51 @@ def test_near_prints_connect_like_all_pairs(spark):
     assert groups([(a % 2**64, b % 2**64) for a, b in links]) == groups(pairs)
 
 
+def test_grid_points_are_never_further_apart_than_fingerprints():
+    draw = np.random.default_rng(5)
+    one, other = draw.integers(0, 1 << 64, (2, 2000), np.uint64)
+    other[:1000] = one[:1000] ^ (np.uint64(1) << draw.integers(0, 64, 1000, np.uint64))
+    segments = lambda prints: np.unpackbits(prints.view(np.uint8)).reshape(-1, 32, 2).sum(axis=2, dtype=np.int64)
+    steps = np.abs(segments(one) - segments(other)).sum(axis=1)
+    assert (np.bitwise_count(simhash.grid_points(one) ^ simhash.grid_points(other)) == steps).all()
+    assert (steps <= np.bitwise_count(one ^ other)).all()
+
+
+def test_links_lead_to_the_lowest_node(spark):
+    own = random.Random(11)
+    pairs = [(i, i + 1) for i in range(0, 60)] + [(500, n) for n in range(501, 900)] + [(-7, 700), (950, 950)]
+    own.shuffle(pairs)
+    got = {tuple(r) for r in simhash.lowest_linked(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()}
+    assert got == {(n, 0) for n in range(1, 61)} | {(n, -7) for n in range(500, 900)}
+
+
+@pytest.mark.parametrize("pairs", [[(5, 1), (5, 2)], [(9, 3), (8, 3), (9, 1), (8, 2)], None])
+def test_components_match_a_search_from_every_node(spark, pairs):
+    own = random.Random(5)
+    pairs = pairs or [(own.randrange(300), own.randrange(300)) for _ in range(170)]
+    near = {}
+    for a, b in pairs:
+        near.setdefault(a, {a}).add(b)
+        near.setdefault(b, {b}).add(a)
+    expected = {}
+    for node in near:
+        reached, ahead = {node}, [node]
+        while ahead:
+            new = near[ahead.pop()] - reached
+            reached |= new
+            ahead += new
+        expected[node] = min(reached)
+    rows = simhash.lowest_linked(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()
+    assert sorted(map(tuple, rows)) == sorted((n, low) for n, low in expected.items() if n != low)
+
+
+def test_language_sample_takes_each_text_once(spark):
+    rows = [("en", PROSE[0])] * 500 + [("en", f"{PROSE[1]} {word}") for word in WORDS] + [("de", "straße über"), (None, "x"), ("de", None)]
+    labelled = spark.createDataFrame(rows, "lang string, text string").repartition(7)
+    model = language.learn_languages(labelled, texts_per_language=17, landmarks=40)
+    assert model.languages == ["de", "en"] and model.predict([PROSE[0], "über straße"])[0] == ["en", "de"]
+
+
 def test_copies_share_a_group(docs):
     got = by_id(simhash.near_duplicate_groups(docs))
     assert got[0].component_id == got[3].component_id == got[6].component_id == 0
