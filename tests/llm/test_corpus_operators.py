@@ -80,7 +80,7 @@ def test_token_files_give_back_the_ids_in_order(docs, spark, tmp_path):
         start += len(ids)
 
 
-@pytest.mark.parametrize("ids", [[], [5], [65535] * 3000, list(range(0, 60000, 7)), [1, 2, 3] * 2000])
+@pytest.mark.parametrize("ids", [[], [5], [524287] * 3000, list(range(0, 60000, 7)), [1, 2, 3] * 2000])
 def test_range_coder_round_trip_and_damage(ids):
     data = range_coder.encode(np.array(ids, np.uint32))
     assert range_coder.decode(data).tolist() == ids
@@ -92,6 +92,18 @@ def test_range_coder_round_trip_and_damage(ids):
             range_coder.decode(bytes(damaged))
 
 
+def test_range_coder_comes_close_to_the_entropy_of_single_ids():
+    ids = np.random.default_rng(0).zipf(1.3, 300_000) % 50_000
+    share = np.bincount(ids)[np.unique(ids)] / len(ids)
+    # The table of ids takes 8 % here, and predictions that random ids can't keep about as much.
+    assert len(range_coder.encode(ids.astype(np.uint32))) < 1.2 * len(ids) * -(share * np.log2(share)).sum() / 8
+
+
+def test_range_coder_rejects_ids_beyond_its_limit():
+    with pytest.raises(ValueError):
+        range_coder.encode(np.array([524288], np.uint32))
+
+
 def test_token_counts_hold_at_every_prefix(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
