@@ -24,6 +24,9 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Rows in one written file at most: a file whose fields may span lines is read by a single task.
+FILE_ROWS = 250_000
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new folder of header CSV files at ``path`` (which must not exist)."""
@@ -32,6 +35,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .options(**_COMMON)
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("maxRecordsPerFile", FILE_ROWS)
         .csv(path)
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions import parse_amount, parse_event_timestamp, parse_whole_number, percent
 from clickstar.schemas import EVENT_LOG
+from clickstar.sources import csv as csv_files
 from clickstar.sources.csv import read_csv, write_csv
 
 T = dt.datetime
@@ -74,3 +75,13 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     back = sorted(map(tuple, read_csv(spark, path, EVENT_LOG).collect()))
     assert back[0] == rows[0]
     assert back[1] == (2, None, None, "clíck", None, None, None, 5, "f")
+
+
+def test_one_task_writes_a_large_table_as_several_csv_files(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 4)
+    rows = [(n, str(n), "s", "view\n", "2024-01-01T00:00:00Z", "IN", "0.0", 5, "f") for n in range(10)]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    write_csv(spark.createDataFrame(rows, EVENT_LOG).coalesce(1), path)
+    back = read_csv(spark, path, EVENT_LOG)
+    assert len(back.inputFiles()) == 3
+    assert sorted(map(tuple, back.collect())) == rows
