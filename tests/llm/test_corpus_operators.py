@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +25,7 @@ from clickstar.llm import (
     token_files,
     toxicity,
 )
-from clickstar.llm.tokens import default_tokenizer
+from clickstar.llm.tokens import WordTokenizer, default_tokenizer
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll lagoon marsh north ocean pines".split()
 draw = random.Random(7)
@@ -70,6 +71,22 @@ def test_repeated_passages_go(docs, monkeypatch, crowded):
     assert [got[i * 3].kept_text for i in range(len(TEXTS))] == expected_repeats(TEXTS)
 
 
+def test_tokenizer_learns_a_word_once_whatever_its_case_and_punctuation():
+    encoder = WordTokenizer(default_tokenizer())
+    encoder.encode(pa.array(["Harbour harbour, (HARBOUR) harbour!", "\nÉCLUSE écluse; 12harbour12"]))
+    assert [sum(word in part for part in encoder.known) for word in (b"harbour", "écluse".encode())] == [1, 1]
+
+
+def test_tokenizer_agrees_with_the_library_on_mixed_characters():
+    # Made-up mixtures, special strings among them.
+    characters = [*"aBzÉßÜÿ×÷'’17٣½.,!<|_-=KİΣжЖ中한😀ªµ \n\t\x00\x1c\x85\xa0\u2003\u200b\u3000\u0301\u0308\u0338", "'s", "'LL", "<|endoftext|>"]
+    pick = random.Random(0)
+    texts = [None, "", " ", *("".join(pick.choices(characters, k=pick.randrange(12))) for _ in range(5000))]
+    library = Tokenizer.from_file(default_tokenizer())
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in WordTokenizer(default_tokenizer()).encode(pa.array(texts))]
+    assert got == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_token_files_give_back_the_ids_in_order(docs, spark, tmp_path):
     token_files.write_token_files(docs, str(tmp_path / "files"), default_tokenizer())
     got, start = by_id(token_files.read_token_files(spark, str(tmp_path / "files"))), 0
