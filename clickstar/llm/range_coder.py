@@ -128,29 +128,30 @@ def _encode_blocks(ids: np.ndarray, frequencies: _Frequencies) -> list[bytes]:
     model = _Model(blocks, frequencies)
     words, used = np.zeros((blocks, steps + 4), np.uint32), np.zeros(blocks, np.int64)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-    for step, now in enumerate(np.ascontiguousarray(ids.T).astype(np.int64)):
+    for step, now in enumerate(np.ascontiguousarray(ids.astype(np.int32).T)):
         if step in REFRESH:
             model.refresh()
         model.predict()
+        now = now.astype(np.int64)
         kind = now // CLASS_IDS + model.kinds
         width = model.sizes.take(kind)
         start = model.predicted + model.unit * (model.starts.take(kind) + width * frequencies.starts.take(now))
         share = model.unit * width * frequencies.widths.take(now)
         order = np.full(blocks, 2)
-        hit = np.flatnonzero(model.one == now)
+        hit = (model.one == now).nonzero()[0]
         order[hit], start[hit], share[hit] = 1, model.share_two[hit], model.predicted[hit] - model.share_two[hit]
-        hit = np.flatnonzero(model.two == now)
+        hit = (model.two == now).nonzero()[0]
         order[hit], start[hit], share[hit] = 0, 0, model.share_two[hit]
         part = size >> TOTAL_SHIFT
         moved = low + part * start.view(np.uint64)
-        carried = np.flatnonzero(moved < low)
+        carried = (moved < low).nonzero()[0]
         place = used[carried] - 1
         while len(carried):
             words[carried, place] += np.uint32(1)
             over = words[carried, place] == 0
             carried, place = carried[over], place[over] - 1
         low, size = moved, part * share.view(np.uint64)
-        full = np.flatnonzero(size < SMALL)
+        full = (size < SMALL).nonzero()[0]
         words[full, used[full]] = low[full] >> WORD
         used[full] += 1
         low[full] <<= WORD
@@ -169,7 +170,7 @@ def _decode_blocks(words: np.ndarray, begin: np.ndarray, steps: int, frequencies
     at = begin + 2
     code = words[begin].astype(np.uint64) << WORD | words[begin + 1].astype(np.uint64)
     size = np.full(blocks, 2**64 - 1, np.uint64)
-    ids = np.zeros((steps, blocks), np.int64)
+    ids = np.zeros((steps, blocks), np.int32)
     for step in range(steps):
         if step in REFRESH:
             model.refresh()
@@ -185,20 +186,20 @@ def _decode_blocks(words: np.ndarray, begin: np.ndarray, steps: int, frequencies
         start = model.predicted + model.unit * (first + width * frequencies.starts.take(now))
         share = model.unit * width * frequencies.widths.take(now)
         order = np.full(blocks, 2)
-        hit = np.flatnonzero(value < model.predicted)
+        hit = (value < model.predicted).nonzero()[0]
         order[hit], start[hit], share[hit] = 1, model.share_two[hit], model.predicted[hit] - model.share_two[hit]
         now[hit] = model.one[hit]
-        hit = np.flatnonzero(value < model.share_two)
+        hit = (value < model.share_two).nonzero()[0]
         order[hit], start[hit], share[hit], now[hit] = 0, 0, model.share_two[hit], model.two[hit]
         code -= part * start.view(np.uint64)
         size = part * share.view(np.uint64)
-        empty = np.flatnonzero(size < SMALL)
+        empty = (size < SMALL).nonzero()[0]
         code[empty] = code[empty] << WORD | words.take(at[empty], mode="clip").astype(np.uint64)
         size[empty] <<= WORD
         at[empty] += 1
         ids[step] = now
         model.learn(now, order, now // CLASS_IDS + model.kinds)
-    return ids.T
+    return np.ascontiguousarray(ids.T)
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -252,7 +253,7 @@ def decode(data: bytes, first: int = 0, last: int | None = None) -> np.ndarray:
         words = np.append(words, np.zeros(2, np.uint32))
     for start in range(first, last, SIDE_BY_SIDE):
         end = min(last, start + SIDE_BY_SIDE)
-        ids = frequencies.ids[_decode_blocks(words, begin[start:end], BLOCK_IDS, frequencies)].astype("<u4")
+        ids = frequencies.ids.astype("<u4")[_decode_blocks(words, begin[start:end], BLOCK_IDS, frequencies)]
         for number, row in enumerate(ids, start):
             block = words[begin[number] : begin[number] + index[number, 0]].tobytes()
             if crc32(row.tobytes(), crc32(block)) != index[number, 1]:
